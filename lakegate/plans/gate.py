@@ -208,13 +208,18 @@ def valid_key(spec: RecordSpec) -> Column:
     return F.sha2(F.concat(F.lit(f"{spec.record_type}|{spec.record_type}|"), F.col("payload_text")), 256)
 
 
-def typed_records(routed: DataFrame, spec: RecordSpec) -> DataFrame:
-    """Valid records of one type with their typed fields and idempotency key."""
+def typed_records(routed: DataFrame, spec: RecordSpec, broker_time: bool = False) -> DataFrame:
+    """Valid records of one type with their typed fields and idempotency key.
+
+    With ``broker_time`` the message's broker timestamp is kept as ``broker_ts``.
+    """
     rec = F.col(spec.record_type)
+    extra = [F.col("timestamp").alias("broker_ts")] if broker_time else []
     return routed.filter(F.col("route") == spec.record_type).select(
         *MESSAGE_KEY,
         *[rec[name].alias(name) for name, _ in spec.fields],
         valid_key(spec).alias("idempotency_key"),
+        *extra,
     )
 
 
