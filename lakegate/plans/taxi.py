@@ -136,7 +136,7 @@ def minutes_crossed(a: Column, b: Column) -> Column:
     return F.timestamp_diff("MINUTE", F.date_trunc("minute", a), F.date_trunc("minute", b)).cast("bigint")
 
 
-def build_trip_fact(enriched: DataFrame, zones: DataFrame) -> DataFrame:
+def build_trip_fact(enriched: DataFrame, zones: DataFrame, enforce: bool = True) -> DataFrame:
     """Join the zone dimension for pickup and dropoff; unmatched trips stay."""
     dz = bounded_broadcast(dim_zones_from(zones))
     pu = dz.select(F.col("location_id").alias("_pu_id"), F.col("borough").alias("pickup_borough"),
@@ -147,7 +147,8 @@ def build_trip_fact(enriched: DataFrame, zones: DataFrame) -> DataFrame:
             .join(F.broadcast(do), F.col("dropoff_location_id") == F.col("_do_id"), "left")
             .withColumn("trip_duration_minutes", minutes_crossed(F.col("pickup_datetime"), F.col("dropoff_datetime"))))
     fact = fact.select(*TRIP_FACT_CONTRACT.fieldNames())
-    checks.enforce_contract(fact, TRIP_FACT_CONTRACT)
+    if enforce:
+        checks.enforce_contract(fact, TRIP_FACT_CONTRACT)
     return fact
 
 

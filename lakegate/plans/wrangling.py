@@ -15,6 +15,7 @@ from lakegate.operators import relational as rel
 from lakegate.operators.joins import bounded_broadcast, merge_frames
 from lakegate.plans import gate
 from lakegate.plans.taxi import in_period, safe_int
+from lakegate.session import cut_lineage
 from lakegate.sources.tables import read_table
 
 # Bucket width used to split a hot symbol's ordered quotes into window pieces.
@@ -136,7 +137,8 @@ def trip_fees_melt(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_price_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Forward and backward fill of quote prices per symbol in broker order."""
-    f = _finance(spark, root).select("topic", "partition", "offset", "symbol", "price", "broker_ts")
+    # The ordered operator reads its input several times; materialise the gate output once.
+    f = cut_lineage(_finance(spark, root).select("topic", "partition", "offset", "symbol", "price", "broker_ts"))
     filled = rel.fill_directional(f, "symbol", "price", ["broker_ts", "partition", "offset"],
                                   rel.time_bucket(F.col("broker_ts"), QUOTE_BUCKET_SECONDS))
     return filled.select("topic", "partition", "offset", "symbol", "price_ffill", "price_bfill")
@@ -144,7 +146,8 @@ def fill_price_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def quote_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Quotes whose price differs from the previous quote of the same symbol."""
-    f = _finance(spark, root).select("topic", "partition", "offset", "symbol", "price", "timestamp", "broker_ts")
+    f = cut_lineage(_finance(spark, root).select("topic", "partition", "offset", "symbol", "price", "timestamp",
+                                                 "broker_ts"))
     kept = rel.changes_only(f, "symbol", "price", ["broker_ts", "partition", "offset"],
                             rel.time_bucket(F.col("broker_ts"), QUOTE_BUCKET_SECONDS))
     return kept.select("topic", "partition", "offset", "symbol", "price", "timestamp")
