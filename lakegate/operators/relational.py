@@ -254,3 +254,21 @@ def date_spine(spark, start: str, end: str, inclusive: bool = False) -> DataFram
     """One row per day from start up to end (end excluded unless ``inclusive``)."""
     last = F.lit(end).cast("date") if inclusive else F.date_sub(F.lit(end).cast("date"), 1)
     return spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), last)).alias("day"))
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str, bucket_size: int = 100_000
+                       ) -> DataFrame:
+    """Add ``out`` = the largest ``value_col`` among rows with a smaller ``order_col``.
+
+    Works over the whole table without a single-partition window: rows are windowed per
+    ``order_col // bucket_size`` and earlier buckets contribute through a small
+    per-bucket maximum table (one row per bucket).
+    """
+    b = df.withColumn("_b", F.floor(F.col(order_col) / bucket_size).cast("bigint"))
+    w = Window.partitionBy("_b").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_in", F.max(value_col).over(w))
+    per = b.groupBy("_b").agg(F.max(value_col).alias("_bm"))
+    per = per.select("_b", F.max("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+                     .alias("_before"))
+    joined = b.join(per, "_b", "left")
+    return joined.withColumn(out, F.greatest(F.col("_in"), F.col("_before"))).drop("_b", "_in", "_before")

@@ -357,3 +357,44 @@ def gate_retry_control(spark: SparkSession, root: str, now_ms: int = DEFAULT_NOW
 def valid_events_deduped(spark: SparkSession, root: str) -> DataFrame:
     """Valid records of all types, the first copy of each idempotency key kept."""
     return deduplicate_valid(route_messages(read_messages(spark, root)))
+
+
+def processed_messages(routed: DataFrame, specs=SPECS) -> DataFrame:
+    """Valid records as keyed JSON messages for ``processed_<type>_data`` (before deduplication)."""
+    parts = []
+    for spec in specs:
+        rec = F.col(spec.record_type)
+        parts.append(routed.filter(F.col("route") == spec.record_type).select(
+            F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
+            F.col("offset").alias("source_offset"), F.lit(f"processed_{spec.record_type}_data").alias("topic"),
+            rec[spec.entity_field].alias("key"), F.to_json(rec, {"ignoreNullFields": "false"}).alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_error_lake(dead: DataFrame, path: str) -> None:
+    """Whole dead letters as JSON documents under ``error_stage=<stage>/failed_hour=<hour>``."""
+    docs = dead.withColumnRenamed("error_stage", "stage").withColumns({
+        "error_stage": F.coalesce(F.lower("stage"), F.lit("unknown")),
+        "failed_hour": F.date_format(F.timestamp_millis("failed_at"), "yyyy-MM-dd--HH"),
+    })
+    (docs.repartition("error_stage", "failed_hour").write.mode("append")
+     .option("ignoreNullFields", "false").partitionBy("error_stage", "failed_hour").json(path))
+
+
+def publish_processed_json(spark: SparkSession, root: str) -> DataFrame:
+    """Typed valid records serialised as keyed JSON messages for the processed topics."""
+    return processed_messages(route_messages(read_messages(spark, root)))
+
+
+def error_lake_write(spark: SparkSession, root: str, now_ms: int = DEFAULT_NOW_MS, out_path: str | None = None
+                     ) -> DataFrame:
+    """Store every dead letter in the error lake; read the lake back with its folder values."""
+    from lakegate.session import work_path
+
+    path = out_path or work_path(spark, "error_lake")
+    write_error_lake(dead_letters(route_messages(read_messages(spark, root)), now_ms), path)
+    back = spark.read.schema("dlq_id string, idempotency_key string, error_stage string, failed_hour string").json(path)
+    return back.select("error_stage", "failed_hour", "dlq_id", "idempotency_key")
