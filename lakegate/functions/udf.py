@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegate.session import ship_package
+
 
 def register_sql_function(spark: SparkSession, name: str, args: str, returns: str, body: str) -> None:
     """Register a temporary SQL scalar function, e.g. ``args='a TIMESTAMP_NTZ, b TIMESTAMP_NTZ'``."""
@@ -30,6 +32,7 @@ def python_function(fn: Callable[[pd.Series], pd.Series], returns: str):
 
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Run a pandas function over each Arrow batch of rows (``mapInPandas``)."""
+    ship_package(df.sparkSession)
     def run(batches):
         for b in batches:
             yield fn(b)
@@ -70,6 +73,7 @@ def apply_groups(df: DataFrame, keys, partial: Callable[[pd.DataFrame], pd.DataF
     per batch at most) into the final row with ``applyInPandas``.
     """
     keys = list(keys)
+    ship_package(df.sparkSession)
 
     def summarise(batches):
         for b in batches:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakegate.functions import udf
 from lakegate.plans import taxi
-from lakegate.session import work_path
+from lakegate.session import ship_package, work_path
 from lakegate.sources.tables import read_table
 
 
@@ -47,6 +47,7 @@ def python_row_functions(spark: SparkSession, root: str) -> DataFrame:
     shares = udf.map_batches(y, _with_tip_share, "filename string, tpep_pickup_datetime timestamp_ntz, "
                                                   "tip_amount double, total_amount double, tip_share double")
     band = udf.python_function(_tip_band, "string")
+    ship_package(spark)
     return shares.withColumn("tip_band", band(F.col("tip_amount")))
 
 

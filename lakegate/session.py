@@ -53,6 +53,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas functions), once per context."""
+    sc = spark.sparkContext
+    key = id(sc)
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="lakegate-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "lakegate"), "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of a job."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
