@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON string literal, escapes included.
-_STRING = r'"(?:[^"\\]|\\.)*+"'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A bare scalar: number, true, false or null.
 _SCALAR = r'[^,{}\[\]"]++'
 # How deep nested objects/arrays inside the extracted field may go.
@@ -29,7 +29,7 @@ def _value_pattern(depth: int) -> str:
 
 
 _VALUE = _value_pattern(_MAX_DEPTH)
-_WHITESPACE_OUTSIDE_STRINGS = r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+'
+_WHITESPACE_OUTSIDE_STRINGS = r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]++'
 
 
 def compact_json(text: Column) -> Column:

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakegate.functions.json import compact_json, has_keys, top_level_field_text
+from lakegate.functions.json import compact_json, top_level_field_text
 from lakegate.functions.keys import sha256_key
-from lakegate.sources.tables import read_table
+from lakegate.sources.tables import ensure_parallelism, read_table
 
 # Default processing time for dead letters built by the registered queries (epoch ms,
 # 2025-10-10T00:00:00Z).  Jobs pass their own ``now``.
@@ -160,16 +160,14 @@ def route_messages(raw: DataFrame, specs=SPECS) -> DataFrame:
         topic_text.alias("_topic_text"),
         F.when(envelope_ok, payload_text).alias("payload_text"),
     )
-    keys = F.json_object_keys(F.col("payload_text"))
     classified = None
     for spec in reversed(specs):
-        classified = F.when(has_keys(keys, spec.required_keys), F.lit(spec.record_type)).otherwise(
+        classified = F.when(payload_has_keys(v, spec.required_keys), F.lit(spec.record_type)).otherwise(
             classified if classified is not None else F.lit(None).cast("string"))
+    parsed = parsed.withColumn("_class", F.when(F.col("_envelope_ok"), classified))
+    # Only the matching type's fields are extracted (CASE short-circuits per row).
     parsed = parsed.select(
-        "*",
-        F.when(F.col("_envelope_ok"), classified).alias("_class"),
-        *[spec.typed(v).alias(spec.record_type) for spec in specs],
-    )
+        "*", *[F.when(F.col("_class") == spec.record_type, spec.typed(v)).alias(spec.record_type) for spec in specs])
     reason = F.lit(None).cast("string")
     for spec in reversed(specs):
         reason = F.when(F.col("_class") == spec.record_type, spec.reason(F.col(spec.record_type))).otherwise(reason)
@@ -199,8 +197,17 @@ def route_messages(raw: DataFrame, specs=SPECS) -> DataFrame:
     )
 
 
+def payload_has_keys(variant: Column, keys) -> Column:
+    """Every key is present in the payload object; a JSON null value still counts as present."""
+    out = F.lit(True)
+    for k in keys:
+        out = out & F.variant_get(variant, f"$.payload.{k}", "variant").isNotNull()
+    return out
+
+
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_messages")
+    """Raw broker messages, spread over at least the cluster's parallelism (parsing is CPU-bound)."""
+    return ensure_parallelism(read_table(spark, root, "feed_messages"))
 
 
 def valid_key(spec: RecordSpec) -> Column:
@@ -276,28 +283,38 @@ def retry_control_rows(dead: DataFrame, lake_prefix: str = DEFAULT_LAKE_PREFIX)
     )
 
 
+def valid_rows(routed: DataFrame, specs=SPECS) -> DataFrame:
+    """All valid records in one projection (no union of per-type scans).
+
+    Columns: record_type, idempotency_key, the message key and broker time, entity,
+    ``_event_seconds`` (payload time) and ``payload_json`` (the typed fields as JSON).
+    """
+    def by_type(build):
+        out = F.lit(None)
+        for spec in specs:
+            out = F.when(F.col("route") == spec.record_type, build(spec)).otherwise(out)
+        return out
+
+    valid = routed.filter(F.col("route").isin(*[s.record_type for s in specs]))
+    return valid.select(
+        F.col("route").alias("record_type"),
+        F.sha2(F.concat(F.col("route"), F.lit("|"), F.col("route"), F.lit("|"), F.col("payload_text")), 256)
+        .alias("idempotency_key"),
+        *MESSAGE_KEY, "timestamp",
+        by_type(lambda sp: F.col(sp.record_type)[sp.entity_field]).cast("string").alias("entity"),
+        by_type(lambda sp: F.col(sp.record_type)["timestamp"]).cast("bigint").alias("_event_seconds"),
+        by_type(lambda sp: F.to_json(F.col(sp.record_type), {"ignoreNullFields": "false"})).cast("string")
+        .alias("payload_json"),
+    )
+
+
 def deduplicate_valid(routed: DataFrame, specs=SPECS) -> DataFrame:
     """Valid records of all types, first copy per (record_type, idempotency_key) by broker time.
 
     A grouped ``min_by`` keeps the earliest copy.  It aggregates map-side before the
     shuffle, so a key repeated millions of times costs one row per task, not one task.
-    Returns the typed structs as well, for the staging models.
     """
-    parts = []
-    for spec in specs:
-        parts.append(
-            routed.filter(F.col("route") == spec.record_type).select(
-                F.lit(spec.record_type).alias("record_type"),
-                valid_key(spec).alias("idempotency_key"),
-                *MESSAGE_KEY, "timestamp",
-                F.col(spec.record_type)[spec.entity_field].alias("entity"),
-                F.col(spec.record_type)["timestamp"].alias("_event_seconds"),
-                F.to_json(F.col(spec.record_type), {"ignoreNullFields": "false"}).alias("payload_json"),
-            )
-        )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    union = valid_rows(routed, specs)
     order = F.struct("timestamp", "partition", "offset", "topic")
     kept = union.groupBy("record_type", "idempotency_key").agg(
         F.min_by(F.struct("topic", "partition", "offset", "entity", "_event_seconds", "payload_json"), order)
@@ -361,17 +378,12 @@ def valid_events_deduped(spark: SparkSession, root: str) -> DataFrame:
 
 def processed_messages(routed: DataFrame, specs=SPECS) -> DataFrame:
     """Valid records as keyed JSON messages for ``processed_<type>_data`` (before deduplication)."""
-    parts = []
-    for spec in specs:
-        rec = F.col(spec.record_type)
-        parts.append(routed.filter(F.col("route") == spec.record_type).select(
-            F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
-            F.col("offset").alias("source_offset"), F.lit(f"processed_{spec.record_type}_data").alias("topic"),
-            rec[spec.entity_field].alias("key"), F.to_json(rec, {"ignoreNullFields": "false"}).alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    v = valid_rows(routed, specs)
+    return v.select(
+        F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        F.concat(F.lit("processed_"), F.col("record_type"), F.lit("_data")).alias("topic"),
+        F.col("entity").alias("key"), F.col("payload_json").alias("value"))
 
 
 def write_error_lake(dead: DataFrame, path: str) -> None:

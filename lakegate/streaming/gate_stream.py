@@ -68,17 +68,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet")
 
 def valid_records(routed: DataFrame) -> DataFrame:
     """Valid records of all types with keys, broker time and typed payload JSON."""
-    parts = []
-    for spec in gate.SPECS:
-        rec = F.col(spec.record_type)
-        parts.append(routed.filter(F.col("route") == spec.record_type).select(
-            F.lit(spec.record_type).alias("record_type"), gate.valid_key(spec).alias("idempotency_key"),
-            *gate.MESSAGE_KEY, "timestamp", rec[spec.entity_field].alias("entity"),
-            rec["timestamp"].alias("_event_seconds"), F.to_json(rec, {"ignoreNullFields": "false"}).alias("payload_json")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return gate.valid_rows(routed)
 
 
 def earliest_per_key(valid: DataFrame) -> DataFrame:
