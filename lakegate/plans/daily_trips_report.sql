@@ -31,10 +31,10 @@ enriched AS (
          r.dropoff_datetime, r.store_and_fwd_flag, r.passenger_count, r.trip_distance, r.trip_type, r.fare_amount,
          r.extra, r.mta_tax, r.tip_amount, r.tolls_amount, r.ehail_fee, r.improvement_surcharge, r.total_amount,
          coalesce(r.payment_type, 0) AS payment_type, r.service_type,
-         md5(concat_ws('-', coalesce(CAST(r.vendor_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-                            coalesce(strftime(r.pickup_datetime, '%Y-%m-%d %H:%M:%S'), '_dbt_utils_surrogate_key_null_'),
-                            coalesce(CAST(r.pickup_location_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-                            coalesce(r.service_type, '_dbt_utils_surrogate_key_null_'))) AS trip_id,
+         md5(concat_ws('-', coalesce(CAST(r.vendor_id AS VARCHAR), '__null_key_part__'),
+                            coalesce(strftime(r.pickup_datetime, '%Y-%m-%d %H:%M:%S'), '__null_key_part__'),
+                            coalesce(CAST(r.pickup_location_id AS VARCHAR), '__null_key_part__'),
+                            coalesce(r.service_type, '__null_key_part__'))) AS trip_id,
          coalesce(p.description, 'Unknown') AS payment_type_description
   FROM ranked r LEFT JOIN payment_types p ON coalesce(r.payment_type, 0) = p.payment_type
   WHERE r.rn = 1

@@ -46,7 +46,7 @@ TRIP_FACT_COLUMNS = [
 TRIP_FACT_CONTRACT = schema(TRIP_FACT_COLUMNS)
 TRIP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 # Text standing in for a null key part in trip ids.
-NULL_KEY_TEXT = "_dbt_utils_surrogate_key_null_"
+NULL_KEY_TEXT = "__null_key_part__"
 
 # Vendor codes and their names.
 VENDOR_NAMES = {1: "Creative Mobile Technologies", 2: "VeriFone Inc.", 4: "Unknown/Other"}
