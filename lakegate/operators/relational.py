@@ -272,3 +272,27 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
                      .alias("_before"))
     joined = b.join(per, "_b", "left")
     return joined.withColumn(out, F.greatest(F.col("_in"), F.col("_before"))).drop("_b", "_in", "_before")
+
+
+def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, tiebreak: str, bucket_seconds: int = 3600
+                 ) -> DataFrame:
+    """Sessions per key: events at most ``gap_seconds`` apart (inclusive) form one session.
+
+    Returns (key, session_start, session_end = last event + gap, num_events).  A session
+    start is an event whose previous event of the key is absent or more than the gap
+    earlier; every event then takes the latest start at or before it (a forward fill).
+    Both steps are the bucketed ordered operators above and the final count is a
+    grouped aggregate, so a key holding a third of all events is split across tasks
+    (unlike a plain session-window aggregate, which sorts each key in one task).
+    """
+    order = [ts, tiebreak]
+    bucket = time_bucket(F.col(ts), bucket_seconds)
+    prev = previous_in_key(df.select(key, ts, tiebreak), key, order, [ts], bucket, prefix="_prev_")
+    starts = prev.withColumn("_start", F.when(
+        F.col(f"_prev_{ts}").isNull()
+        | (F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col(f"_prev_{ts}").cast("timestamp"))
+           > gap_seconds * 1_000_000), F.col(ts))).drop(f"_prev_{ts}", "is_first")
+    filled = _fill_one_way(starts, key, "_start", order, bucket, True, "session_start")
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    return filled.groupBy(key, "session_start").agg(
+        (F.max(ts) + gap).alias("session_end"), F.count(F.lit(1)).alias("num_events"))

@@ -150,7 +150,6 @@ def retry_until_exhausted(spark: SparkSession, root: str, start_ms: int = DEFAUL
         # Skipped and missing letters would be picked again forever; they leave the loop.
         gone = replayed.filter(F.col("outcome") != "sent").select("dlqId")
         state = cut_lineage(marked.join(F.broadcast(gone), "dlqId", "left_anti"))
-        sends = cut_lineage(sends)
     if sends is None:
         return spark.createDataFrame([], "dlqId string, sends bigint, last_round int")
     return sends.groupBy("dlqId").agg(F.count(F.lit(1)).alias("sends"), F.max("round").cast("int").alias("last_round"))

@@ -268,8 +268,11 @@ def trip_fact_incremental(spark: SparkSession, root: str, first_month: str = "20
     """Refresh a January-only trip fact with newer trips from all files (merge on trip_id)."""
     from lakegate.operators import incremental
 
-    target = trip_fact_table(spark, root, month_files(first_month))
-    source = incremental.newer_than_target(trip_fact(spark, root), target, "pickup_datetime")
+    from lakegate.session import cut_lineage
+
+    # Both sides are read several times (key check, bound, anti join): build each once.
+    target = cut_lineage(trip_fact_table(spark, root, month_files(first_month)))
+    source = cut_lineage(incremental.newer_than_target(trip_fact(spark, root), target, "pickup_datetime"))
     return incremental.upsert(target, source, ["trip_id"])
 
 

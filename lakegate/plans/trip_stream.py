@@ -89,6 +89,13 @@ def sessions(rows: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         "PULocationID", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "num_trips")
 
 
+def sessions_skew_safe(rows: DataFrame) -> DataFrame:
+    """Batch sessions equal to ``sessions`` but split hot pickup zones across tasks."""
+    s = rel.gap_sessions(rows.select("PULocationID", "pickup_ts", "offset"), "PULocationID", "pickup_ts",
+                         SESSION_GAP_SECONDS, "offset")
+    return s.select("PULocationID", "session_start", "session_end", F.col("num_events").alias("num_trips"))
+
+
 def _timed(spark, root):
     return decoded(spark, root).filter(F.col("pickup_ts").isNotNull())
 
@@ -123,7 +130,7 @@ def pickup_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Trip sessions per pickup location (gap 5 minutes)."""
     rows = with_lateness(_timed(spark, root))
     kept = rows.filter(~_closed_before_arrival(F.col("pickup_ts") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")))
-    return sessions(kept)
+    return sessions_skew_safe(kept)
 
 
 def long_trip_running_count(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +148,7 @@ def busiest_window(spark: SparkSession, root: str) -> DataFrame:
 
 def longest_session(spark: SparkSession, root: str) -> DataFrame:
     """The trip session with the most trips."""
-    s = sessions(_timed(spark, root))
+    s = sessions_skew_safe(_timed(spark, root))
     best = s.agg(F.min(F.struct((-F.col("num_trips")).alias("n"), "session_start", "PULocationID", "session_end"))
                  .alias("b"))
     return best.select(F.col("b.PULocationID").alias("PULocationID"), F.col("b.session_start").alias("session_start"),

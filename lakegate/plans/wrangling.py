@@ -155,7 +155,8 @@ def quote_price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def number_quake_rows(spark: SparkSession, root: str, every: int = 100) -> DataFrame:
     """Consecutive positions of earthquake records by time; rows at position 1 and every ``every``-th."""
-    g = _geo(spark, root).select("id", "timestamp", "topic", "partition", "offset")
+    # The range partitioner samples its input before the sort; materialise the gate output once.
+    g = cut_lineage(_geo(spark, root).select("id", "timestamp", "topic", "partition", "offset"))
     order = [F.col(c).asc_nulls_first() for c in ["timestamp", "id", "topic", "partition", "offset"]]
     numbered = rel.number_rows(g, order)
     picked = numbered.filter((F.col("row_no") == 1) | (F.col("row_no") % every == 0))

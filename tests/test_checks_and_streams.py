@@ -132,3 +132,12 @@ def test_ride_pages_stop_at_empty_or_repeated_page(spark):
         (2, 1, page("a")), (2, 2, page("a")), (2, 3, page("c"))])]
     out = feeds.ride_pages_from(responses(spark, rows)).collect()
     assert sorted((o.run_id, o.page) for o in out) == [(1, 1), (1, 2), (2, 1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_skew_safe_sessions_equal_session_windows(spark, data_root, scale):
+    rows = trip_stream.decoded(spark, f"{data_root}/{scale}").filter(F.col("pickup_ts").isNotNull())
+    a = trip_stream.sessions_skew_safe(rows)
+    b = trip_stream.sessions(rows)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
