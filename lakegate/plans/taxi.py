@@ -337,9 +337,57 @@ def largest_tip_dropoff(spark: SparkSession, root: str, zone: str = "Yael North"
     return best.select(F.col("b.tip_amount").alias("tip_amount"), F.col("b.Zone").alias("dropoff_zone"))
 
 
-def lookup_seed_load(spark: SparkSession, root: str) -> DataFrame:
-    """Zone lookup as a typed table; ``N/A``, ``NA`` and ``Unknown`` stay text."""
-    zones = read_table(spark, root, "taxi_zones")
-    out = zones.select(F.col("LocationID").cast("int").alias("locationid"), F.col("Borough").alias("borough"),
-                       F.col("Zone").alias("zone"), "service_zone")
+def lookup_seed_load(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Zone and payment lookups stored as typed tables; ``N/A``, ``NA`` and ``Unknown`` stay text.
+
+    Both keys are checked unique and not null before the tables are written; the stored
+    zone table is returned.
+    """
+    from lakegate.session import work_path
+
+    path = out_path or work_path(spark, "lookups")
+    zones = read_table(spark, root, "taxi_zones").select(
+        F.col("LocationID").cast("int").alias("locationid"), F.col("Borough").alias("borough"),
+        F.col("Zone").alias("zone"), "service_zone")
+    payments = read_table(spark, root, "payment_types").select(F.col("payment_type").cast("int"), "description")
+    for name, df, key in [("taxi_zone_lookup", zones, "locationid"), ("payment_type_lookup", payments, "payment_type")]:
+        bad = checks.check_not_null(df, key).limit(1).count() + checks.check_unique(df, key).limit(1).count()
+        if bad:
+            raise checks.ContractError(f"{name}: key {key} is null or repeated")
+        df.write.mode("overwrite").parquet(f"{path}/{name}")
+    return spark.read.parquet(f"{path}/taxi_zone_lookup")
+
+
+def trip_fact_tests(fact: DataFrame, zones: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Data tests of the star schema: (model, test_name, column_name, failures)."""
+    dz = dim_zones_from(zones)
+    rows = [
+        ("trip_fact", "not_null", "trip_id", checks.check_not_null(fact, "trip_id")),
+        ("trip_fact", "unique", "trip_id", checks.check_unique(fact, "trip_id")),
+        ("trip_fact", "relationships", "pickup_location_id",
+         checks.check_relationship(fact, F.col("pickup_location_id"), dz, "location_id")),
+        ("trip_fact", "relationships", "dropoff_location_id",
+         checks.check_relationship(fact, F.col("dropoff_location_id"), dz, "location_id")),
+        ("monthly_zone_revenue", "unique_combination", "pickup_zone, revenue_month, service_type",
+         checks.check_unique(revenue, ["pickup_zone", "revenue_month", "service_type"])),
+    ]
+    parts = [df.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(m).alias("model"), F.lit(t).alias("test_name"), F.lit(c).alias("column_name"), "failures")
+        for m, t, c, df in rows]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
+
+
+def taxi_marts_build(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Build and store the trip fact (contract enforced) and the revenue mart, then test them."""
+    from lakegate.session import work_path
+
+    path = out_path or work_path(spark, "taxi_marts")
+    zones = read_table(spark, root, "taxi_zones")
+    trip_fact_table(spark, root).write.mode("overwrite").parquet(f"{path}/fct_trips")
+    fact = spark.read.parquet(f"{path}/fct_trips")
+    monthly_revenue(fact).write.mode("overwrite").parquet(f"{path}/fct_monthly_zone_revenue")
+    revenue = spark.read.parquet(f"{path}/fct_monthly_zone_revenue")
+    return trip_fact_tests(fact, zones, revenue)
