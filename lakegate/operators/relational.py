@@ -296,3 +296,30 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, tiebreak: s
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
     return filled.groupBy(key, "session_start").agg(
         (F.max(ts) + gap).alias("session_end"), F.count(F.lit(1)).alias("num_events"))
+
+
+def project(df: DataFrame, columns, rename: dict | None = None, default=None) -> DataFrame:
+    """Select ``columns`` (renamed by ``rename``); a column the frame lacks becomes ``default``."""
+    rename = rename or {}
+    out = []
+    for c in columns:
+        src = F.col(f"`{c}`") if c in df.columns else F.lit(default)
+        out.append(src.alias(rename.get(c, c)))
+    return df.select(*out)
+
+
+class DuplicateCellError(ValueError):
+    """A long-to-wide reshape found two values for one cell."""
+
+
+def pivot(df: DataFrame, index, column: str, value: str, values=None) -> DataFrame:
+    """Long to wide with one column per ``column`` value; two rows for one cell is an error.
+
+    The duplicate check is a grouped count (a cheap pass); listing ``values`` avoids the
+    extra job Spark runs to find the distinct pivot values.
+    """
+    index = [index] if isinstance(index, str) else list(index)
+    dup = df.groupBy(*index, column).count().filter(F.col("count") > 1).limit(1).count()
+    if dup:
+        raise DuplicateCellError(f"index {index} and column {column} do not identify one cell")
+    return df.groupBy(*index).pivot(column, values).agg(F.first(value))

@@ -66,3 +66,13 @@ def publish_messages(messages: DataFrame, path: str) -> None:
     the same frame goes to ``df.write.format('kafka')``.
     """
     messages.select("topic", "key", "value").write.mode("append").partitionBy("topic").json(path)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", batch_size: int = 10_000,
+               properties: dict | None = None) -> None:
+    """Batched load into a relational table: replace (or append) with inserts of ``batch_size`` rows.
+
+    Each task inserts its partition in batches, so the load is parallel; ``mode`` decides
+    whether the table is replaced first.
+    """
+    df.write.mode(mode).option("batchsize", batch_size).jdbc(url, table, properties=properties or {})

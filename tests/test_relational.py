@@ -125,3 +125,22 @@ def test_list_agg_capped_and_profiles(spark):
     assert got["A"] == ("a, b", 3) and got[None] == ("x", 1)
     prof = {r.column_name: (r.rows, r.non_null, r.nulls) for r in rel.null_profile(df).collect()}
     assert prof == {"g": (6, 5, 1), "v": (6, 4, 2)}
+
+
+def test_pivot_rejects_duplicate_cells_and_project_defaults(spark):
+    import pytest
+    long = spark.createDataFrame([("Oslo", "jan", 1), ("Oslo", "feb", 2), ("Rome", "jan", 9)], "city string, month string, t int")
+    wide = {r.city: (r.jan, r.feb) for r in rel.pivot(long, "city", "month", "t", ["jan", "feb"]).collect()}
+    assert wide == {"Oslo": (1, 2), "Rome": (9, None)}
+    with pytest.raises(rel.DuplicateCellError):
+        rel.pivot(long.unionByName(long.limit(1)), "city", "month", "t")
+    p = rel.project(long, ["city", "brand"], rename={"city": "town"}, default="N/A").collect()[0]
+    assert (p.town, p.brand) == ("Oslo", "N/A")
+
+
+def test_casts_strict_safe_and_elements(spark):
+    from lakegate.functions import casts
+    df = spark.createDataFrame([("1", ["1.5", "x"], True), ("y", None, None)], "a string, arr array<string>, b boolean")
+    out = casts.cast_columns(df, {"a": "int", "arr": "array<double>"}, safe=True).collect()
+    assert (out[0].a, out[0].arr, out[1].a, out[1].arr) == (1, [1.5, None], None, None)
+    assert [r.t for r in df.select(casts.bool_to_text(F.col("b")).alias("t")).collect()] == ["true", None]
