@@ -152,9 +152,9 @@ def history_from_snapshots_check(snapshots: DataFrame, key: str, check_cols, run
     versions = rows.filter(opens).select(*value_cols, F.col(run_col).alias("_vf"), F.lit("False").alias("is_deleted"))
     events = versions
     if deletes == "new_record":
-        last_run = runs.agg(F.max("_run").alias("_last"))
-        gone = rows.crossJoin(F.broadcast(last_run)).filter(
-            (F.col("_next_run").isNull() & (F.col("_run") < F.col("_last")))
+        last_run = runs.agg(F.max("_run")).scalar()
+        gone = rows.filter(
+            (F.col("_next_run").isNull() & (F.col("_run") < last_run))
             | (F.col("_next_run").isNotNull() & (F.col("_next_run") > F.col("_run") + 1)))
         nxt = runs.select(F.col("_run").alias("_gone_run"), F.col(run_col).alias("_gone_at"))
         tomb = gone.join(F.broadcast(nxt), F.col("_run") + 1 == F.col("_gone_run")).select(

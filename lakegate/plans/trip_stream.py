@@ -174,8 +174,8 @@ def trip_stream_health(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum(F.col("_all") - F.col("_first")), F.lit(0)).cast("bigint").alias("repeated"))
     late = with_lateness(d.filter(F.col("_ok") & F.col("pickup_ts").isNotNull())).agg(
         F.count_if(_closed_before_arrival(_window_end(300))).alias("late_dropped"))
-    return counts.crossJoin(repeated).crossJoin(late).select("messages", "malformed", "null_pickup", "repeated",
-                                                             "late_dropped")
+    return counts.select("messages", "malformed", "null_pickup", repeated.scalar().alias("repeated"),
+                         late.scalar().alias("late_dropped"))
 
 
 def trip_messages_from(green: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ def distinct_pickup_locations(spark: SparkSession, root: str) -> DataFrame:
 def busy_zones_having(spark: SparkSession, root: str, min_trips: int | None = None) -> DataFrame:
     """Fare statistics per pickup zone, groups with more than ``min_trips`` trips.
 
-    By default the threshold is the table's row count / 1600, computed as a one-row
-    aggregate and joined as a scalar (never collected).
+    By default the threshold is the table's row count / 1600, a scalar subquery that
+    Spark computes once (never collected to the driver).
     """
     y = _yellow(spark, root)
     groups = y.groupBy("PULocationID").agg(
@@ -63,8 +63,8 @@ def busy_zones_having(spark: SparkSession, root: str, min_trips: int | None = No
         F.min("fare_amount").alias("fare_min"), F.max("fare_amount").alias("fare_max"))
     if min_trips is not None:
         return groups.filter(F.col("trips") > min_trips)
-    bound = y.agg(F.floor(F.count(F.lit(1)) / 1600).alias("_min"))
-    return groups.crossJoin(F.broadcast(bound)).filter(F.col("trips") > F.col("_min")).drop("_min")
+    bound = y.agg(F.floor(F.count(F.lit(1)) / 1600).alias("_min")).scalar()
+    return groups.filter(F.col("trips") > bound)
 
 
 def describe_trip_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -202,10 +202,10 @@ def pickup_date_spine(spark: SparkSession, root: str, start: str = "2024-01-01",
 
 
 def fare_mean_centring(spark: SparkSession, root: str) -> DataFrame:
-    """Each green fare minus the overall mean fare (a one-row aggregate joined as a scalar)."""
+    """Each green fare minus the overall mean fare (a scalar subquery, computed once)."""
     g = _green(spark, root)
-    mean = g.agg(F.avg("fare_amount").alias("_mean"))
-    return g.crossJoin(F.broadcast(mean)).select("fare_amount", (F.col("fare_amount") - F.col("_mean")).alias("centred"))
+    mean = g.agg(F.avg("fare_amount")).scalar()
+    return g.select("fare_amount", (F.col("fare_amount") - mean).alias("centred"))
 
 
 def trips_in_airport_zones(spark: SparkSession, root: str) -> DataFrame:
