@@ -57,10 +57,14 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for pandas functions), once per context."""
+    """Make this package importable by Python workers (for pandas functions), once per context.
+
+    Only in local mode: on a cluster the package is deployed with the job (``--py-files`` or
+    an installed wheel), so nothing is built in a machine-local folder there.
+    """
     sc = spark.sparkContext
     key = id(sc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     import shutil
 
