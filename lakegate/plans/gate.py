@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from lakegate.functions.json import compact_json, top_level_field_text
 from lakegate.functions.keys import sha256_key
+from lakegate.sources import sinks
 from lakegate.sources.tables import ensure_parallelism, read_table
 
 # Default processing time for dead letters built by the registered queries (epoch ms,
@@ -392,7 +393,7 @@ def write_error_lake(dead: DataFrame, path: str) -> None:
         "error_stage": F.coalesce(F.lower("stage"), F.lit("unknown")),
         "failed_hour": F.date_format(F.timestamp_millis("failed_at"), "yyyy-MM-dd--HH"),
     })
-    (docs.repartition("error_stage", "failed_hour").write.mode("append")
+    (sinks.rebalance(docs, ["error_stage", "failed_hour"]).write.mode("append")
      .option("ignoreNullFields", "false").partitionBy("error_stage", "failed_hour").json(path))
 
 

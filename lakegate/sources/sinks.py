@@ -1,8 +1,10 @@
 """Table and file sinks.
 
-Writers take the destination as an argument.  Partitioned writes repartition on the
-partition columns first, so each task writes few files per partition value, and sort
-within partitions on the clustering columns so Parquet row-group statistics can skip.
+Writers take the destination as an argument.  Partitioned writes group rows by the
+partition columns with a ``rebalance`` hint: adaptive execution splits a partition value
+that holds a large share of the data over several tasks (and merges small ones), so one
+busy day never lands in a single task.  Rows are sorted within tasks on the clustering
+columns so Parquet row-group statistics can skip.
 """
 
 from __future__ import annotations
@@ -11,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def rebalance(df: DataFrame, cols) -> DataFrame:
+    """Group rows by ``cols`` for writing while letting adaptive execution split skewed groups."""
+    return df.hint("rebalance", *cols) if cols else df
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
     """Replace or append a stored table at ``path``."""
     df.write.mode(mode).format(fmt).save(path)
@@ -22,8 +29,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by, cluster_by=(), mod
 
     ``dynamic=True`` replaces only the partitions present in ``df`` (others stay).
     """
-    parts = [F.col(c) for c in partition_by]
-    out = df.repartition(*parts) if parts else df
+    out = rebalance(df, partition_by)
     if cluster_by:
         out = out.sortWithinPartitions(*[*partition_by, *cluster_by])
     writer = out.write.mode(mode).partitionBy(*partition_by)
