@@ -323,3 +323,29 @@ def pivot(df: DataFrame, index, column: str, value: str, values=None) -> DataFra
     if dup:
         raise DuplicateCellError(f"index {index} and column {column} do not identify one cell")
     return df.groupBy(*index).pivot(column, values).agg(F.first(value))
+
+
+def copy_numbers(df: DataFrame, keys, order_col: str, out: str = "copy_no") -> DataFrame:
+    """Number the rows sharing ``keys`` 1..n without sending a group to a single task.
+
+    Rows are numbered inside (keys, input partition) and shifted by the row counts of the
+    group's earlier input partitions (a small table: one row per group and partition).
+    Within a group the numbers are a permutation of 1..n, so when the rows of a group are
+    identical copies the set of numbered rows is the same on every run.
+    """
+    from lakegate.session import cut_lineage
+
+    keys = list(keys)
+    # Partition ids must be the same in both branches below, so the tagged rows are
+    # materialised once (a reliable checkpoint) before they are numbered and counted.
+    tagged = cut_lineage(df.withColumn("_pid", F.spark_partition_id()))
+    local = F.row_number().over(Window.partitionBy(*keys, "_pid").orderBy(order_col))
+    tagged = tagged.withColumn("_local", local)
+    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    counts = tagged.groupBy(*renamed, F.col("_pid").alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    knames = [f"_k{i}" for i in range(len(keys))]
+    offsets = counts.select(*knames, "_p", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*knames).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    cond = [F.col(k).eqNullSafe(F.col(kn)) for k, kn in zip(keys, knames)] + [F.col("_pid") == F.col("_p")]
+    joined = tagged.join(offsets, cond, "left")
+    return joined.select(*df.columns, (F.col("_off") + F.col("_local")).alias(out))

@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from lakegate.functions.json import compact_json, top_level_field_text
 from lakegate.functions.keys import sha256_key
+from lakegate.operators.relational import copy_numbers
 from lakegate.sources import sinks
 from lakegate.sources.tables import ensure_parallelism, read_table
 
@@ -235,7 +236,9 @@ def dead_letters(routed: DataFrame, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
     """Dead-letter records for every rejected message (never deduplicated).
 
     ``dlq_id`` is derived from the message position and the copy number among identical
-    copies, so it is unique per row and stable across reruns.
+    copies, so it is unique per row and stable across reruns.  Copies are numbered per
+    input partition and offset by group counts, so many copies of one message never meet
+    in one task.
     """
     dead = routed.filter(F.col("route") == "dead")
     raw_payload = F.when(F.col("error_stage") == "PARSE", F.col("value")).otherwise(F.col("payload_text"))
@@ -244,9 +247,8 @@ def dead_letters(routed: DataFrame, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
         .when(F.col("error_type") == "UNKNOWN_TYPE", F.lit("MANUAL_REVIEW"))
         .otherwise(F.lit("PERMANENT"))
     )
-    copy_no = F.row_number().over(Window.partitionBy(*MESSAGE_KEY).orderBy("value"))
-    dead = dead.select("*", raw_payload.alias("raw_payload"), classification.alias("error_classification"),
-                       copy_no.alias("_copy"))
+    dead = dead.select("*", raw_payload.alias("raw_payload"), classification.alias("error_classification"))
+    dead = copy_numbers(dead, MESSAGE_KEY, "value", "_copy")
     return dead.select(
         F.md5(F.concat_ws("|", F.lit("dlq"), "topic", "partition", "offset", "_copy")).alias("dlq_id"),
         *MESSAGE_KEY,

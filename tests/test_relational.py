@@ -144,3 +144,14 @@ def test_casts_strict_safe_and_elements(spark):
     out = casts.cast_columns(df, {"a": "int", "arr": "array<double>"}, safe=True).collect()
     assert (out[0].a, out[0].arr, out[1].a, out[1].arr) == (1, [1.5, None], None, None)
     assert [r.t for r in df.select(casts.bool_to_text(F.col("b")).alias("t")).collect()] == ["true", None]
+
+
+def test_copy_numbers_are_a_permutation_per_group(spark):
+    rows = [("k", 1, "v")] * 50 + [("k", 2, "w")] * 3 + [(None, 1, "z")] * 2
+    df = spark.createDataFrame(rows, "t string, o int, value string").repartition(7)
+    got = rel.copy_numbers(df, ["t", "o"], "value").collect()
+    groups = {}
+    for r in got:
+        groups.setdefault((r.t, r.o), []).append(r.copy_no)
+    assert {k: sorted(v) for k, v in groups.items()} == {("k", 1): list(range(1, 51)), ("k", 2): [1, 2, 3],
+                                                         (None, 1): [1, 2]}
