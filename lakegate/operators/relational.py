@@ -128,7 +128,9 @@ def number_rows(df: DataFrame, order_cols, n_partitions: int | None = None) -> D
 
     The table is range-partitioned and sorted; each partition's rows are numbered by
     position and shifted by the row count of the partitions before it.  Only the
-    per-partition counts (one row per partition) travel to a single window.
+    per-partition counts (one row per partition) travel to a single window.  Rows that tie
+    on every order column may swap numbers between evaluations, so give a total order (or
+    materialise the result) when rows are selected by number more than once.
     """
     order = [_c(c) for c in order_cols]
     n = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
