@@ -46,13 +46,3 @@ def top_level_field_text(compact_text: Column, field: str) -> Column:
     pattern = "^\\{(?:" + _STRING + ":" + _VALUE + ",)*?\"" + field + "\":(" + _VALUE + ")[,}]"
     extracted = F.regexp_extract(compact_text, pattern, 1)
     return F.when(extracted != "", extracted)
-
-
-def json_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object text (null for other JSON values)."""
-    return F.json_object_keys(text)
-
-
-def has_keys(keys: Column, required) -> Column:
-    """True when every required key is present (a null value still counts as present)."""
-    return F.size(F.array_except(F.array(*[F.lit(k) for k in required]), keys)) == 0

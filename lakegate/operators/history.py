@@ -19,9 +19,6 @@ from pyspark.sql.window import Window
 
 from lakegate.functions.keys import surrogate_key
 
-HISTORY_COLUMNS = ["scd_id", "valid_from", "valid_to", "is_deleted"]
-
-
 def _differs(a_cols, b_cols) -> Column:
     out = F.lit(False)
     for a, b in zip(a_cols, b_cols):
