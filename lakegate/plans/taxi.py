@@ -391,3 +391,20 @@ def taxi_marts_build(spark: SparkSession, root: str, out_path: str | None = None
     monthly_revenue(fact).write.mode("overwrite").parquet(f"{path}/fct_monthly_zone_revenue")
     revenue = spark.read.parquet(f"{path}/fct_monthly_zone_revenue")
     return trip_fact_tests(fact, zones, revenue)
+
+
+def trip_fact_month_read(spark: SparkSession, root: str, month: str = "2024-02", out_path: str | None = None
+                         ) -> DataFrame:
+    """Store the trip fact by pickup month and read one month back.
+
+    The read filters on the partition column, so only that month's folder is listed and
+    scanned; on a table of many months the scan shrinks in proportion.
+    """
+    from lakegate.session import work_path
+    from lakegate.sources import sinks
+
+    path = out_path or work_path(spark, "fct_trips_by_month")
+    fact = trip_fact(spark, root).withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
+    sinks.write_partitioned(fact, path, ["pickup_month"], cluster_by=["pickup_location_id"])
+    back = spark.read.parquet(path).filter(F.col("pickup_month") == month)
+    return back.select(*TRIP_FACT_CONTRACT.fieldNames())

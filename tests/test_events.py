@@ -30,3 +30,12 @@ def test_partitioned_write_reads_one_day(spark, sf001):
     assert "PartitionFilters" in plan and "event_date" in plan
     expect = events.unified_events(spark, sf001).filter(F.col("event_date") == F.lit(day).cast("date"))
     assert back.exceptAll(expect).count() == 0 and expect.exceptAll(back).count() == 0
+
+
+def test_trip_fact_month_read_prunes_to_one_month(spark, sf001):
+    from lakegate.plans import taxi
+    back = taxi.trip_fact_month_read(spark, sf001, month="2024-02")
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "pickup_month" in plan
+    expect = taxi.trip_fact(spark, sf001).filter(F.date_format("pickup_datetime", "yyyy-MM") == "2024-02")
+    assert back.exceptAll(expect).count() == 0 and expect.exceptAll(back).count() == 0
