@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegate.plans import events, gate
+from lakegate.sources.tables import ensure_parallelism
 
 DEDUPE_DELAY = "24 hours"
 VALID_SCHEMA = ("record_type string, idempotency_key string, topic string, partition int, offset bigint, "
@@ -81,7 +82,7 @@ def earliest_per_key(valid: DataFrame) -> DataFrame:
 def start_route(messages: DataFrame, out: GateOutputs, checkpoint: str, available_now: bool = True
                 ) -> StreamingQuery:
     def route(batch: DataFrame, batch_id: int) -> None:
-        routed = gate.route_messages(batch).persist()
+        routed = gate.route_messages(ensure_parallelism(batch)).persist()
         now_ms = batch.sparkSession.range(1).select(F.unix_millis(F.current_timestamp())).first()[0]
         _write_batch(gate.processed_messages(routed), out.processed, batch_id, "json")
         dead = gate.dead_letters(routed, now_ms).persist()
