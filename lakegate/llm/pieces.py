@@ -57,8 +57,8 @@ class PieceCache:
         self._used += total
         self._place.update(zip(pieces, range(known, known + len(pieces))))
 
-    def ids(self, pieces: list[str]) -> np.ndarray:
-        """The ids of the pieces, one after another."""
+    def ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces, one after another, and how many each piece has."""
         new = list({p for p in pieces if p not in self._place})
         if new:
             if len(self._place) + len(new) > self._limit:
@@ -70,4 +70,28 @@ class PieceCache:
         sizes = self._ends[place + 1] - begin
         total = int(sizes.sum())
         shift = np.repeat(begin - (np.cumsum(sizes) - sizes), sizes)
-        return self._ids[np.arange(total) + shift]
+        return self._ids[np.arange(total) + shift], sizes
+
+    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts, one after another, and how many each text has. Null is empty."""
+        pieces, firsts = [], np.zeros(len(texts), dtype=np.int64)
+        for i, text in enumerate(texts):
+            firsts[i] = len(pieces)
+            pieces += split_pieces(text or "")
+        if not pieces:
+            return np.zeros(0, dtype=np.uint32), firsts
+        ids, sizes = self.ids(pieces)
+        return ids, np.add.reduceat(sizes, firsts)
+
+
+def text_parts(column, limit: int = 1 << 20):
+    """Row ranges and texts of an Arrow column, about ``limit`` bytes of whole texts at a time."""
+    at, size, texts = 0, 0, []
+    for i, text in enumerate(column):
+        texts.append(text.as_py())
+        size += len(texts[-1] or "")
+        if size >= limit:
+            yield at, i + 1, texts
+            at, size, texts = i + 1, 0, []
+    if texts:
+        yield at, at + len(texts), texts
