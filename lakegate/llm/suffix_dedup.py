@@ -122,7 +122,7 @@ class _Anchors:
             low = np.flatnonzero(fresh)
             high = np.append(low[1:], len(at))
             low, high = low[whole[low]], high[whole[low]]
-            names.append(gram[at[low]])
+            names.append(mix(gram[at[low]]))  # the smallest hashes crowd together: deal them out again
             contexts.append(mix((sums[high + size - 1] - sums[low]) * inverse[low] + (high - low).astype(_U)))
             lows.append(low + a)
             highs.append(high + a)
