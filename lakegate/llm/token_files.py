@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegate.llm.pieces import PieceCache, text_parts
+from lakegate.llm.pieces import text_parts, worker_cache
 from lakegate.llm.store import new_file, open_random
 from lakegate.session import ship_package, work_path
 
@@ -107,14 +107,8 @@ class TokenFile:
 
 def _write(tokenizer_json: str, end_id: int | None, folder: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        bits = max(1, max(tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id or 0).bit_length())
-        cache = PieceCache(lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)])
+        cache = worker_cache(tokenizer_json)
+        bits = max(1, max(cache.encode.largest_id, end_id or 0).bit_length())
         ids, sizes, docs, nth = [], [], [], 0
         place = TaskContext.get().partitionId()
 
@@ -183,7 +177,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_files(files: DataFrame) -> DataFrame:
     """The documents of files listed by :func:`write_token_files`: ``doc_id``, ``start`` and ``ids``."""
     ship_package(files.sparkSession)
-    return files.repartition("path").mapInArrow(_read, "doc_id long, start long, ids array<int>")
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "path").mapInArrow(_read, "doc_id long, start long, ids array<int>")
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
