@@ -151,9 +151,9 @@ def quality_scores(spark, root: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """Documents that score at least ``least``, with a model fitted on the labels ``doc_id`` and ``quality``.
 
-    The texts are measured once for training, where they have labels, and once for the scores of all.
+    The texts are measured twice, for the fit and for the scores, so they never move between machines.
     """
-    known = docs.join(labels.where("quality is not null").select("doc_id", F.col("quality").alias("__label")), "doc_id")
-    model = fit(text_features(known, keep=["__label"]), "__label")
+    known = labels.where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    model = fit(text_features(docs, keep=["doc_id"]).join(known, "doc_id"))
     scored = score(text_features(docs, keep=docs.columns), model)
     return scored.where(F.col("score") >= least).select(*docs.columns)
