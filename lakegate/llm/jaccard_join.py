@@ -24,12 +24,13 @@ from lakegate.llm.words import Words, mix, separators, windows
 from lakegate.session import cut_lineage, ship_package
 
 #: The most frequent shingles, at most so many, come last in the order. They only save work, so the bound is safe.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 18
 #: Documents searched by one query in one task.
 GROUP_ROWS = 1000
 
 _U = np.uint64
-_NEEDED = 7
+#: Bits of the filter that tells tasks which texts a comparison needs. A full filter lets more texts through, no less.
+_FILTER_BITS = 1 << 24
 _NODES = "doc long, size long, node long, tokens array<long>, places array<int>"
 
 
@@ -55,12 +56,12 @@ def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _frequent(width: int):
-    """Shingles that at least 8 texts of a batch have."""
+    """Shingles that at least 3 texts of a batch have."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = [shingles(batch.column(0).slice(a, 500), width)[0] for a in range(0, batch.num_rows, 500)]
             name, count = np.unique(np.concatenate(seen or [np.zeros(0, dtype=_U)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(name[count >= 8].view(np.int64)), pa.array(count[count >= 8].astype(np.int64))], names=["name", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(name[count >= 3].view(np.int64)), pa.array(count[count >= 3].astype(np.int64))], names=["name", "n"])
     return work
 
 
@@ -109,18 +110,22 @@ def _shared_prefixes(width: int, percent: int, frequent):
     return work
 
 
-def _whole_sets(width: int):
-    def work(texts: pa.Table, notes: pa.Table) -> pa.Table:
-        wanted, nodes, sets = np.unique(np.frombuffer(b.bodies(notes, _NEEDED), dtype=">i8").astype(np.int64)), [], []
-        empty = np.zeros(0, dtype=_U)
-        for _, column in b.first_texts(texts, notes) if len(wanted) else ():
-            found = _Prefixes(column, width, 100, empty)
-            name, text, _ = shingles(column, width)
-            cuts = np.searchsorted(text, np.arange(len(column) + 1))
-            for i in np.flatnonzero(b.contains(wanted, found.nodes)):
-                nodes.append(found.nodes[i])
-                sets.append(name[cuts[i]:cuts[i + 1]].tobytes())
-        return pa.table({"node": pa.array(nodes, pa.int64()), "names": pa.array(sets, pa.binary())})
+def _whole_sets(width: int, wanted):
+    """Node, document and shingles of each text that the filter lets through."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(_FILTER_BITS // 64, dtype=_U)
+        for word, value in wanted.value:
+            bits[word] = value & ((1 << 64) - 1)
+        for batch in batches:
+            for a in range(0, batch.num_rows, 500):
+                doc, column = batch.column(0).slice(a, 500).to_numpy(), batch.column(1).slice(a, 500)
+                nodes = _Prefixes(column, width, 100, np.zeros(0, dtype=_U)).nodes
+                name, text, _ = shingles(column, width)
+                place = ((nodes ^ doc) & (_FILTER_BITS - 1)).astype(np.int64)
+                found = np.flatnonzero((bits[place >> 6] >> (place & 63).astype(_U)) & _U(1))
+                cuts = np.searchsorted(text, np.arange(len(column) + 1))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[found]), pa.array(doc[found]), pa.array(
+                    [name[cuts[i]:cuts[i + 1]].tobytes() for i in found], pa.binary())], names=["node", "doc", "names"])
     return work
 
 
@@ -163,13 +168,16 @@ def _search(percent: int):
     return work
 
 
-def _links(pairs: DataFrame, texts: DataFrame, copies: DataFrame, homes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those pairs (``a``, ``b``) whose whole sets are similar enough."""
+def _links(pairs: DataFrame, texts: DataFrame, homes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those pairs (``a``, ``b``) whose whole sets are similar enough. ``homes`` has one document for each node."""
     pairs = cut_lineage(pairs)
-    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(homes, "node")
-    asked = used.groupBy("place").agg(F.array_join(F.collect_list(F.lpad(F.hex("node"), 16, "0")), "").alias("nodes")).select(
-        F.col("place").alias("place"), F.lit(-1).cast("long").alias("origin"), F.lit(_NEEDED).alias("kind"), F.unhex("nodes").alias("body"))
-    sets = cut_lineage(b.ask(texts, copies.union(asked), _whole_sets(width), "node long, names binary").dropDuplicates(["node"]))
+    used = cut_lineage(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(homes, "node"))
+    place = F.col("node").bitwiseXOR(F.col("doc")).bitwiseAND(F.lit(_FILTER_BITS - 1))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    words = used.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    wanted = pairs.sparkSession.sparkContext.broadcast([tuple(r) for r in words.collect()])  # at most _FILTER_BITS / 64 rows
+    found = texts.select("doc", "text").mapInArrow(_whole_sets(width, wanted), "node long, doc long, names binary")
+    sets = cut_lineage(found.join(used, ["node", "doc"]).select("node", "names").dropDuplicates(["node"]))
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
     dealt = pairs.join(parts, "a").select(F.col("a").alias("query"), F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), F.col("b").alias("node"))
     queries = parts.select(F.col("a").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")).join(sets, "node")
@@ -189,7 +197,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     ship_package(spark)
     counted = docs.select(text).mapInArrow(_frequent(width), "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-    top = np.array([r.name for r in counted.orderBy(F.desc("n"), "name").limit(FREQUENT).select(F.col("name").alias("name")).toLocalIterator()], dtype=np.int64)
+    top = np.array([r.name for r in counted.orderBy(F.desc("n"), "name").limit(FREQUENT).select("name").collect()], dtype=np.int64)
     frequent = spark.sparkContext.broadcast(np.sort(top.view(_U)))
     places = b.block_count(docs, text)
     texts = b.into_blocks(docs, id_col, text, places)
@@ -198,24 +206,29 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     nodes = cut_lineage(b.ask(texts, copies.union(shared), _shared_prefixes(width, percent, frequent), _NODES))
 
     some = nodes.where(F.size("tokens") > 0)
-    homes = some.groupBy("node").agg(F.min(F.pmod(F.xxhash64("doc"), F.lit(places))).alias("place"))
+    homes = some.groupBy("node").agg(F.min("doc").alias("doc"))
     met = cut_lineage(some.dropDuplicates(["node"]).select("node", "size", F.explode(F.arrays_zip("tokens", "places")).alias("t"))
                       .select("node", "size", F.col("t.tokens").alias("token"), F.col("t.places").alias("at")))
+    # what two texts have from a shingle on must be enough; for the first that a similar pair shares it is
+    reach = lambda x, y: F.least(F.col(f"{x}size") - F.col(f"{x}at"), F.col(f"{y}size") - F.col(f"{y}at")) * (100 + percent) >= percent * (
+        F.col(f"{x}size") + F.col(f"{y}size"))
     close = lambda x, y: F.lit(100) * F.least(x, y) >= F.lit(percent) * F.greatest(x, y)
-    hub = met.groupBy("token").agg(F.min(F.struct("node", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("token", "hub")
-    near = met.join(hub, "token").where((F.col("node") != F.col("hub.node")) & close(F.col("size"), F.col("hub.size")))
-    first = cut_lineage(_links(near.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct(), texts, copies, homes, width, percent))
+    hub = met.groupBy("token").agg(F.min(F.struct("node", "size", "at")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("token", "hub")
+    near = met.join(hub, "token").where((F.col("node") != F.col("hub.node")) & close(F.col("size"), F.col("hub.size")) & reach("", "hub."))
+    first = cut_lineage(_links(near.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct(), texts, homes, width, percent))
 
     groups = connected_components(first)
     placed = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("token").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("token")
     open_ = cut_lineage(placed.join(mixed, "token"))
     x, y = open_.alias("x"), open_.alias("y")
-    # what both have from this shingle on must be enough; for the first shingle that a similar pair shares it is
-    reach = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
-                   & close(F.col("x.size"), F.col("y.size")) & reach)
-    second = _links(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), texts, copies, homes, width, percent)
+                   & close(F.col("x.size"), F.col("y.size"))).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
+        F.count("*").alias("n"), F.first("x.size").alias("m"), F.first("y.size").alias("k"))
+    # one of the two has all its first shingles compared with the other's: beyond them it has too few to make up for many misses
+    rest = F.ceil(F.greatest("m", "k") * percent / 100) - 1
+    likely = pairs.where((F.col("n") + rest) * (100 + percent) >= percent * (F.col("m") + F.col("k"))).select("a", "b")
+    second = _links(likely, texts, homes, width, percent)
 
     groups = connected_components(first.union(second))
     rooted = nodes.join(groups, "node", "left").select("doc", "size", F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("root"))

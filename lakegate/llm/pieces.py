@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Pieces that a worker remembers before it starts afresh; this bounds its memory.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 500_000
 
 _SPACE_BEFORE_BLANK = re.compile(r"\s ")
 _BREAK = re.compile(r"(?<=[^\s\x1c-\x1f])(?= )")

@@ -104,14 +104,17 @@ def _cover(bins: np.ndarray, low: np.ndarray, weight: np.ndarray, prune: np.ndar
         rule, now = [], left.copy()
         while total(now & ~low & ~prune):
             p, n = total(now & low & ~prune), total(now & ~low & ~prune)
-            best, gain = None, 0.0
+            gains = {}
             for c in ((s, above, cut) for s in range(bins.shape[1]) for above in (True, False) for cut in range(CUTS)):
                 mask = now & holds(c)
                 q, m = total(mask & low & ~prune), total(mask & ~low & ~prune)
-                if q and (found := q * (np.log2(q / (q + m)) - np.log2(p / (p + n)))) > gain + 1e-9:
-                    best, gain = c, found
-            if best is None:
+                gains[c] = q * (np.log2(q / (q + m)) - np.log2(p / (p + n))) if q else 0.0
+            first = max(gains, key=gains.get)
+            if gains[first] <= 1e-9:
                 break
+            # of equally good thresholds the middle one leaves most room on both sides
+            equal = [c for c in gains if c[:2] == first[:2] and gains[c] >= gains[first] - 1e-9]
+            best = equal[len(equal) // 2]
             rule.append(best)
             now &= holds(best)
 
