@@ -186,6 +186,15 @@ def _links(pairs: DataFrame, texts: DataFrame, homes: DataFrame, width: int, per
         others.groupBy("query", "part")).applyInArrow(_search(percent), "a long, b long")
 
 
+def _likely(counted: DataFrame, percent: int) -> DataFrame:
+    """Pairs that can still be similar, from ``n``, the first shingles both have, and their sizes ``m`` and ``k``.
+
+    One of the two has all its first shingles compared with the other's, so beyond them it must make up for all misses.
+    """
+    rest = F.ceil(F.greatest("m", "k") * percent / 100) - 1
+    return counted.where((F.col("n") + rest) * (100 + percent) >= percent * (F.col("m") + F.col("k"))).select("a", "b")
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """The group of each document: all that links of at least ``percent`` Jaccard similarity connect.
 
@@ -215,7 +224,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     close = lambda x, y: F.lit(100) * F.least(x, y) >= F.lit(percent) * F.greatest(x, y)
     hub = met.groupBy("token").agg(F.min(F.struct("node", "size", "at")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("token", "hub")
     near = met.join(hub, "token").where((F.col("node") != F.col("hub.node")) & close(F.col("size"), F.col("hub.size")) & reach("", "hub."))
-    first = cut_lineage(_links(near.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct(), texts, homes, width, percent))
+    hubs = near.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct()
+    left, right = met.select(F.col("node").alias("a"), "token", F.col("size").alias("m")), met.select(F.col("node").alias("b"), "token", F.col("size").alias("k"))
+    both = hubs.join(left, "a").join(right, ["b", "token"]).groupBy("a", "b").agg(F.count("*").alias("n"), F.first("m").alias("m"), F.first("k").alias("k"))
+    first = cut_lineage(_links(_likely(both, percent), texts, homes, width, percent))
 
     groups = connected_components(first)
     placed = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -225,10 +237,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
                    & close(F.col("x.size"), F.col("y.size"))).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
         F.count("*").alias("n"), F.first("x.size").alias("m"), F.first("y.size").alias("k"))
-    # one of the two has all its first shingles compared with the other's: beyond them it has too few to make up for many misses
-    rest = F.ceil(F.greatest("m", "k") * percent / 100) - 1
-    likely = pairs.where((F.col("n") + rest) * (100 + percent) >= percent * (F.col("m") + F.col("k"))).select("a", "b")
-    second = _links(likely, texts, homes, width, percent)
+    second = _links(_likely(pairs, percent), texts, homes, width, percent)
 
     groups = connected_components(first.union(second))
     rooted = nodes.join(groups, "node", "left").select("doc", "size", F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("root"))
