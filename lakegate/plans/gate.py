@@ -59,6 +59,25 @@ def _not_positive(c: Column) -> Column:
     return c.isNotNull() & (c <= 0)
 
 
+def _field(variant: Column, path: str, dtype: str) -> Column:
+    """A typed field. JSON booleans are no numbers: without the check ``true`` would become 1."""
+    value = F.try_variant_get(variant, path, dtype)
+    if dtype == "string":
+        return value
+    return F.when(F.schema_of_variant(F.variant_get(variant, path, "variant")) == "BOOLEAN", F.lit(None)).otherwise(value)
+
+
+def one_json_value(text: Column) -> Column:
+    """The only JSON value in a text; null if the text goes on behind it.
+
+    The parser itself stops after the first value, so we let it read a list that ends with the text's length.
+    """
+    size = F.length(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(wrapped, "$[1]", "int") == size) & F.variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(wrapped, "$[0]", "variant"))
+
+
 @dataclass(frozen=True)
 class RecordSpec:
     """One record type of the gate: the keys that identify it, its typed fields and rules."""
@@ -70,9 +89,7 @@ class RecordSpec:
     rules: tuple  # (reason, field, predicate builder)
 
     def typed(self, variant: Column) -> Column:
-        return F.struct(*[
-            F.try_variant_get(variant, f"$.payload.{name}", dtype).alias(name) for name, dtype in self.fields
-        ])
+        return F.struct(*[_field(variant, f"$.payload.{name}", dtype).alias(name) for name, dtype in self.fields])
 
     def reason(self, rec: Column) -> Column:
         return F.coalesce(*[F.when(pred(rec[field]), F.lit(reason)) for reason, field, pred in self.rules])
@@ -133,7 +150,7 @@ def route_messages(raw: DataFrame, specs=SPECS) -> DataFrame:
     Keeps the message columns key, value, topic, partition, offset, timestamp.
     """
     value = F.col("value")
-    variant = F.try_parse_json(value)
+    variant = one_json_value(value)
     parsed = raw.select(
         "key", "value", "topic", "partition", "offset", "timestamp",
         variant.alias("_v"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakegate.operators import relational as rel
+from lakegate.plans.gate import one_json_value
 from lakegate.plans.taxi import safe_int
 from lakegate.sources.tables import read_table
 
@@ -36,7 +37,7 @@ _NAN_VALUE = r"(:\s*)NaN(\s*[,}\]])"
 def _valid_object(value: Column) -> Column:
     """The text is one JSON object, with bare NaN accepted as a number."""
     cleaned = F.regexp_replace(value, _NAN_VALUE, "$1null$2")
-    return F.try_parse_json(cleaned).isNotNull() & F.ltrim(value).startswith("{")
+    return one_json_value(cleaned).isNotNull() & F.ltrim(value).startswith("{")
 
 
 def decode_trip_messages(messages: DataFrame, keep_invalid: bool = False) -> DataFrame:

@@ -144,3 +144,19 @@ def test_nested_payload_text_extracted_exactly(spark, depth):
     p = '{"note": %s}' % inner
     dead = gate.dead_letters(gate.route_messages(messages(spark, [env(p)]))).collect()[0]
     assert dead.raw_payload == p.replace(": ", ":").replace(", ", ",")
+
+
+def test_only_one_json_object_and_no_booleans_as_numbers(spark):
+    """Made-up messages: text behind the object, two objects, a bare list end, and a boolean time."""
+    import datetime
+
+    from lakegate.plans.gate import route_messages
+
+    good = '{"sourceTopic": "t", "payload": {"icao24": "a1", "timestamp": 5}}'
+    values = [good, good + " text", good + good, good + ",7", good.replace("5", "true"), " " + good + "\n"]
+    rows = [("k", v, "raw", 0, i, datetime.datetime(2024, 1, 1)) for i, v in enumerate(values)]
+    raw = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, timestamp timestamp")
+    got = {r.offset: (r.route, r.error_reason) for r in route_messages(raw).collect()}
+    assert got[0][0] == got[5][0] == "aviation"
+    assert got[4][1] == "Missing timestamp"
+    assert all(got[i][0] not in ("aviation", "finance", "geo") for i in (1, 2, 3, 4))
