@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.llm.pieces import BYTE_LETTERS, PieceCache, flat, text_parts
+from lakegate.llm.pieces import BYTE_LETTERS, PieceCache, text_parts
 from lakegate.session import ship_package
 
 
@@ -41,50 +41,97 @@ def sufficient_lookahead(merges: list[tuple[str, str]], symbols: Iterable[str],
 
 
 class WordTransducer:
-    """Encodes one word after another with a merge list."""
+    """Encodes words with a merge list, many at a time."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end: str = "") -> None:
-        self.end, self.vocabulary = end, vocabulary
-        self.rules = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in reversed([*enumerate(merges)])}
-        self.inner = {c: vocabulary[c] for c in BYTE_LETTERS.values() if c in vocabulary}
-        self.final = {c: vocabulary[c + end] for c in BYTE_LETTERS.values() if c + end in vocabulary}
-        self.sizes = {i: len(t.removesuffix(end)) if end else len(t) for t, i in vocabulary.items()}
-        self.lookahead = sufficient_lookahead(merges, [*self.inner, *(c + end for c in self.final)], end)
-
-    def _merge(self, symbols: list[int]) -> list[int]:
-        rules, none = self.rules, (1 << 60, 0)
-        while len(symbols) > 1:
-            found = [rules.get(pair, none) for pair in zip(symbols, symbols[1:])]
-            rule = min(found)
-            if rule is none:
-                break
-            at, out, last = 0, [], len(symbols) - 1
-            while at <= last:
-                if at < last and found[at] is rule:
-                    out.append(rule[1])
-                    at += 2
-                else:
-                    out.append(symbols[at])
-                    at += 1
-            symbols = out
-        return symbols
-
-    def encode(self, word: str) -> Iterator[int]:
-        """Ids of a word in byte letters, each as soon as it is final."""
-        symbols = [self.inner[c] for c in word[:-1] if c in self.inner] + [self.final[c] for c in word[-1:] if c in self.final]
-        room = 2 * self.lookahead + 64
-        while len(symbols) > room:
-            sure, at = room - self.lookahead, 0
-            for token in self._merge(symbols[:room]):
-                if at + self.sizes[token] > sure:
+        self.end, self._base = end, max(vocabulary.values()) + 1
+        key = np.array([vocabulary[a] * self._base + vocabulary[b] for a, b in merges], dtype=np.int64)
+        self._pairs, self._ranks = np.unique(key, return_index=True)  # of a repeated rule the first counts
+        self._merged = np.array([vocabulary[a + b] for a, b in merges], dtype=np.int64)
+        self._none = len(merges)
+        self._inner, self._final = (np.array([vocabulary[BYTE_LETTERS[b] + x] for b in range(256)]) for x in ("", end))
+        self.sizes = np.zeros(self._base, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token.removesuffix(end)) if end else len(token)
+        self.lookahead = sufficient_lookahead(merges, [c + x for c in BYTE_LETTERS.values() for x in {"", end}], end)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left * self._base + right
+        at = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == key, self._ranks[at], self._none)
+
+    def _merge(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Applies the merge list to sequences that follow one another; returns them and their new sizes.
+
+        Each turn applies to every sequence the first rule that fits it, from left to right.
+        """
+        if not len(symbols) or not self._none:
+            return symbols, sizes
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        rank = np.full(len(symbols), self._none)
+        inside = np.flatnonzero(owner[:-1] == owner[1:])
+        rank[inside] = self._rank(symbols[inside], symbols[inside + 1])
+        done = []
+        while len(symbols):
+            starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+            lengths = np.diff(np.append(starts, len(owner)))
+            best = np.repeat(np.minimum.reduceat(rank, starts), lengths)
+            open_ = best < self._none
+            if not open_.all():
+                done.append((owner[~open_], symbols[~open_]))
+                owner, symbols, rank, best = owner[open_], symbols[open_], rank[open_], best[open_]
+                if not len(symbols):
                     break
-                yield token
-                at += self.sizes[token]
-            if not at:  # no token is final yet: look further
-                room *= 2
+            hit = np.flatnonzero(rank == best)
+            run = np.concatenate([[True], np.diff(hit) > 1])  # in a run of equal symbols every second pair merges
+            hit = hit[(hit - np.maximum.accumulate(np.where(run, hit, 0))) % 2 == 0]
+            symbols[hit] = self._merged[rank[hit]]
+            rank[hit] = rank[hit + 1]
+            stay = np.ones(len(symbols), dtype=bool)
+            stay[hit + 1] = False
+            at = hit - np.arange(len(hit))
+            owner, symbols, rank = owner[stay], symbols[stay], rank[stay]
+            near = np.concatenate([at, at[at > 0] - 1])
+            near = near[near + 1 < len(owner)]
+            near = near[owner[near] == owner[near + 1]]
+            rank[near] = self._rank(symbols[near], symbols[near + 1])
+            rank[at[at + 1 == len(owner)]] = self._none
+        owner, symbols = (np.concatenate(x) for x in zip(*done))
+        return symbols[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
+
+    def stream(self, word: bytes) -> Iterator[np.ndarray]:
+        """Ids of one word, in parts, each as soon as it is final. Only a window of the word is merged at a time."""
+        size = room = 2 * self.lookahead + 64
+        at = 0
+        while len(word) - at > size:
+            tokens, _ = self._merge(self._inner[np.frombuffer(word, dtype=np.uint8, count=size, offset=at)], np.array([size]))
+            ends = np.cumsum(self.sizes[tokens])
+            sure = int(np.searchsorted(ends, size - self.lookahead, side="right"))
+            if not sure:  # no token is final yet: look further
+                size *= 2
                 continue
-            symbols = symbols[at:]
-        yield from self._merge(symbols)
+            yield tokens[:sure]
+            at, size = at + int(ends[sure - 1]), room
+        rest = np.frombuffer(word, dtype=np.uint8, offset=at)
+        yield self._merge(np.append(self._inner[rest[:-1]], self._final[rest[-1:]]), np.array([len(rest)]))[0]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, one after another, and how many each has."""
+        coded = [w.encode() for w in words]
+        long = {i: np.concatenate([*self.stream(w)]) for i, w in enumerate(coded) if len(w) > 2 * self.lookahead + 64}
+        for i in long:
+            coded[i] = b""
+        lengths = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
+        letters = np.frombuffer(b"".join(coded), dtype=np.uint8)
+        symbols, last = self._inner[letters], np.cumsum(lengths)[lengths > 0] - 1
+        symbols[last] = self._final[letters[last]]
+        ids, sizes = self._merge(symbols, lengths)
+        if long:
+            parts = np.split(ids, np.cumsum(sizes)[:-1])
+            for i, found in long.items():
+                parts[i], sizes[i] = found, len(found)
+            ids = np.concatenate(parts)
+        return ids.astype(np.uint32), sizes
 
 
 class TextCoder:
@@ -103,30 +150,38 @@ class TextCoder:
         self._apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._split = regex.compile(split["pattern"]["Regex"])
         self.tokens = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
-        self._known: dict[str, list[int]] = {}
-
-    def _word(self, word: str) -> list[int]:
-        found = self._known.get(word)
-        if found is None:
-            if len(self._known) >= 200_000:
-                self._known.clear()
-            found = self._known[word] = list(self.words.encode(word.encode().decode("latin-1").translate(BYTE_LETTERS)))
-        return found
+        self._known = PieceCache(self._encode_words, limit=400_000)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words and of special tokens, which stand for themselves."""
+        ids, sizes = self.words.encode(["" if w in self.special else w for w in words])
+        marks = [i for i, w in enumerate(words) if w in self.special]
+        if marks:
+            ids = np.insert(ids, np.cumsum(sizes)[marks], [self.special[words[i]] for i in marks])
+            sizes[marks] = 1
+        return ids, sizes
+
+    def _words(self, text: str) -> list[str]:
+        if self._apart and "<" in text:
+            return [w for part in self._apart.split(text) for w in ([part] if part in self.special else self._plain_words(part))]
+        return self._plain_words(text)
+
+    def _plain_words(self, text: str) -> list[str]:
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+            if "Σ" in text:
+                return self._split.findall("".join(c.lower() for c in text))
+        return self._split.findall(text.lower())
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts, one after another, and how many each has."""
+        found = [self._words(t) for t in texts]
+        ids, sizes = self._known.ids([w for words in found for w in words])
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, found)])]
+        return ids, np.diff(ends)
 
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for part in self._apart.split(text) if self._apart and "<" in text else [text]:
-            if part in self.special:
-                out.append(self.special[part])
-                continue
-            part = unicodedata.normalize("NFC", part)
-            part = "".join(c.lower() for c in part) if "Σ" in part else part.lower()
-            for word in self._split.findall(part):
-                out += self._word(word)
-        return out
-
-    def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return flat([self.encode(p) for p in pieces])
+        return self([text])[0].tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """Tokens joined by blanks: the file names no decoder, so word ends and byte letters stay."""
@@ -148,17 +203,18 @@ class TextCoder:
 
 
 @lru_cache(maxsize=1)
-def _coder(tokenizer_json: str) -> PieceCache:
-    return PieceCache(TextCoder(tokenizer_json), limit=300_000)
+def _coder(tokenizer_json: str) -> TextCoder:
+    """The coder that a worker process keeps from task to task."""
+    return TextCoder(tokenizer_json)
 
 
 def _encode(tokenizer_json: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _coder(tokenizer_json)
+        coder = _coder(tokenizer_json)
         for batch in batches:
             last = batch.num_columns - 1
             for a, z, texts in text_parts(batch.column(last)):
-                ids, sizes = cache.texts(texts)
+                ids, sizes = coder([t or "" for t in texts])
                 edges = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(a, z - a) for i in range(last)), lists],
@@ -179,7 +235,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text") -> Da
 
 def _digests(tokenizer_json: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(tokenizer_json).encode
+        coder = _coder(tokenizer_json)
         for batch in batches:
             rows = []
             for ids in batch.column(1):
