@@ -29,9 +29,9 @@ FREQUENT = 1 << 18
 GROUP_ROWS = 1000
 
 _U = np.uint64
-#: Bits of the filter that tells tasks which texts a comparison needs. A full filter lets more texts through, no less.
-_FILTER_BITS = 1 << 24
-_NODES = "doc long, size long, node long, tokens array<long>, places array<int>"
+#: Bits of the filter that tells tasks which texts a comparison needs, a prime, so that ids in steps spread over it.
+#: A full filter lets more texts through, no less.
+_FILTER_BITS = 16_777_213
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,67 +65,83 @@ def _frequent(width: int):
     return work
 
 
+def _node_names(name: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A name for each set, equal for equal sets."""
+    ends = np.cumsum(sizes)
+    sums = np.concatenate([np.zeros(1, dtype=_U), np.cumsum(mix(name + _U(0x5851F42D4C957F2D)))])
+    return mix(sums[ends] - sums[ends - sizes] + sizes.astype(_U)).view(np.int64)
+
+
 class _Prefixes:
     """Of each text: size and name of its shingle set, and the shingles that a similar text must share one of."""
 
     def __init__(self, column: pa.Array, width: int, percent: int, frequent: np.ndarray) -> None:
         name, text, self.sizes = shingles(column, width)
         starts = np.concatenate([[0], np.cumsum(self.sizes)])
-        sums = np.concatenate([np.zeros(1, dtype=_U), np.cumsum(mix(name + _U(0x5851F42D4C957F2D)))])
-        self.nodes = mix(sums[starts[1:]] - sums[starts[:-1]] + self.sizes.astype(_U)).view(np.int64)
+        self.nodes = _node_names(name, self.sizes)
         order = np.lexsort((mix(name), b.contains(frequent, name), text))
         place = np.arange(len(name)) - starts[text]
         first = place < (self.sizes - -(-percent * self.sizes // 100) + 1)[text]
         self.names, self.text, self.places = name[order][first], text[first], place[first]
 
 
-def _prefix_names(width: int, percent: int, ranges: int, frequent):
-    def work(texts: pa.Table, notes: pa.Table) -> pa.Table:
-        names, nodes = [], []
-        for _, column in b.first_texts(texts, notes):
-            found = _Prefixes(column, width, percent, frequent.value)
-            names.append(found.names)
-            nodes.append(found.nodes[found.text])
-        if not names:
+def _first_shingles(width: int, percent: int, frequent):
+    """Document, set size, node and packed first shingles of each text."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 500):
+                column = batch.column(1).slice(a, 500)
+                found = _Prefixes(column, width, percent, frequent.value)
+                cuts = np.searchsorted(found.text, np.arange(len(column) + 1))
+                names = pa.array([found.names[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, 500), pa.array(found.sizes.astype(np.int64)), pa.array(found.nodes), names],
+                                                 names=["doc", "size", "node", "names"])
+    return work
+
+
+def _unpacked(sets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of all rows, one after another, and how many each row has."""
+    packed = [x.as_py() for x in sets["names"]]
+    return np.frombuffer(b"".join(packed), dtype=_U), np.array([len(x) // 8 for x in packed], dtype=np.int64)
+
+
+def _names_sent(ranges: int):
+    """Sends each first shingle of a block once to the range it falls in."""
+    def work(sets: pa.Table) -> pa.Table:
+        names, counts = _unpacked(sets)
+        if not len(names):
             return b.messages([])
-        marked = b.distinct_names(np.concatenate(names), np.concatenate(nodes))
+        marked = b.distinct_names(names, np.repeat(sets["node"].to_numpy(), counts))
         to, cut = b.spread(marked, ranges)
-        origin = texts["place"][0].as_py()
+        origin = sets["place"][0].as_py()
         return b.messages([(int(p), origin, b.NAMES, marked[i:j].tobytes()) for p, i, j in zip(to, cut[:-1], cut[1:])])
     return work
 
 
-def _shared_prefixes(width: int, percent: int, frequent):
-    """A row for each text, with those of its first shingles that other texts have among theirs."""
-    def work(texts: pa.Table, notes: pa.Table) -> pa.Table:
-        shared, out = np.sort(np.frombuffer(b.bodies(notes, b.NAMES), dtype=_U)), []
-        for ids, copy, column in b.text_batches(texts, notes):
-            found = _Prefixes(column, width, percent, frequent.value)
-            keep = b.contains(shared, found.names & ~_U(1)) & ~copy[found.text]
-            edges = np.concatenate([[0], np.cumsum(np.bincount(found.text[keep], minlength=len(ids)))]).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(edges), pa.array(x)) for x in (found.names[keep].view(np.int64), found.places[keep].astype(np.int32))]
-            out.append(pa.table([pa.array(ids), pa.array(found.sizes.astype(np.int64)), pa.array(found.nodes), *lists], names=["doc", "size", "node", "tokens", "places"]))
-        return pa.concat_tables(out) if out else pa.table({"doc": pa.array([], pa.int64()), "size": pa.array([], pa.int64()), "node": pa.array([], pa.int64()),
-                                                           "tokens": pa.array([], pa.list_(pa.int64())), "places": pa.array([], pa.list_(pa.int32()))})
-    return work
+def _shared(sets: pa.Table, notes: pa.Table) -> pa.Table:
+    """A row for each first shingle that another set has among its own, with its place in the order."""
+    names, counts = _unpacked(sets)
+    row = np.repeat(np.arange(len(counts)), counts)
+    keep = b.contains(np.sort(np.frombuffer(b.bodies(notes, b.NAMES), dtype=_U)), names & ~_U(1))
+    at = (np.arange(len(names)) - np.repeat(np.cumsum(counts) - counts, counts))[keep]
+    row = row[keep]
+    return pa.table({"node": sets["node"].to_numpy()[row], "size": sets["size"].to_numpy()[row], "token": names[keep].view(np.int64), "at": at.astype(np.int32)})
 
 
 def _whole_sets(width: int, wanted):
-    """Node, document and shingles of each text that the filter lets through."""
+    """Node and shingles of each text whose document the filter lets through."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(_FILTER_BITS // 64, dtype=_U)
+        bits = np.zeros(_FILTER_BITS // 64 + 1, dtype=_U)
         for word, value in wanted.value:
             bits[word] = value & ((1 << 64) - 1)
         for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                doc, column = batch.column(0).slice(a, 500).to_numpy(), batch.column(1).slice(a, 500)
-                nodes = _Prefixes(column, width, 100, np.zeros(0, dtype=_U)).nodes
-                name, text, _ = shingles(column, width)
-                place = ((nodes ^ doc) & (_FILTER_BITS - 1)).astype(np.int64)
-                found = np.flatnonzero((bits[place >> 6] >> (place & 63).astype(_U)) & _U(1))
-                cuts = np.searchsorted(text, np.arange(len(column) + 1))
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[found]), pa.array(doc[found]), pa.array(
-                    [name[cuts[i]:cuts[i + 1]].tobytes() for i in found], pa.binary())], names=["node", "doc", "names"])
+            place = np.mod(batch.column(0).to_numpy(), _FILTER_BITS)
+            found = np.flatnonzero((bits[place >> 6] >> (place & 63).astype(_U)) & _U(1))
+            for a in range(0, len(found), 500):
+                name, _, sizes = shingles(batch.column(1).take(pa.array(found[a:a + 500])), width)
+                ends = np.cumsum(sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(_node_names(name, sizes)), pa.array(
+                    [name[i:j].tobytes() for i, j in zip(ends - sizes, ends)], pa.binary())], names=["node", "names"])
     return work
 
 
@@ -159,31 +175,31 @@ def occurring(query: np.ndarray, others: list[np.ndarray], percent: int) -> list
 
 
 def _search(percent: int):
-    def work(queries: pa.Table, others: pa.Table) -> pa.Table:
-        names = lambda x: np.frombuffer(x.as_buffer(), dtype=_U)
-        nodes, links = others["node"].to_numpy(), []
-        if len(queries) and len(others):
-            links = [nodes[i] for i in occurring(names(queries["names"][0]), [names(x) for x in others["names"]], percent)]
-        return pa.table({"a": pa.array([queries["query"][0].as_py()] * len(links) if links else [], pa.int64()), "b": pa.array(links, pa.int64())})
+    """Links between the row that ``asks`` and the others of its group."""
+    def work(sets: pa.Table) -> pa.Table:
+        asks = sets["asks"].to_numpy()
+        names = [np.frombuffer(x.as_buffer(), dtype=_U) for x in sets["names"]]
+        others, nodes, links = [x for x, q in zip(names, asks) if not q], sets["node"].to_numpy()[~asks], []
+        if others and asks.any():
+            links = [nodes[i] for i in occurring(names[int(np.argmax(asks))], others, percent)]
+        return pa.table({"a": pa.array([sets["query"][0].as_py()] * len(links), pa.int64()), "b": pa.array(links, pa.int64())})
     return work
 
 
 def _links(pairs: DataFrame, texts: DataFrame, homes: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (``a``, ``b``) whose whole sets are similar enough. ``homes`` has one document for each node."""
     pairs = cut_lineage(pairs)
-    used = cut_lineage(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(homes, "node"))
-    place = F.col("node").bitwiseXOR(F.col("doc")).bitwiseAND(F.lit(_FILTER_BITS - 1))
+    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(homes, "node")
+    place = F.pmod("doc", F.lit(_FILTER_BITS).cast("long"))
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
     words = used.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
     wanted = pairs.sparkSession.sparkContext.broadcast([tuple(r) for r in words.collect()])  # at most _FILTER_BITS / 64 rows
-    found = texts.select("doc", "text").mapInArrow(_whole_sets(width, wanted), "node long, doc long, names binary")
-    sets = cut_lineage(found.join(used, ["node", "doc"]).select("node", "names").dropDuplicates(["node"]))
+    sets = texts.mapInArrow(_whole_sets(width, wanted), "node long, names binary").dropDuplicates(["node"])
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
-    dealt = pairs.join(parts, "a").select(F.col("a").alias("query"), F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), F.col("b").alias("node"))
-    queries = parts.select(F.col("a").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")).join(sets, "node")
-    others = dealt.join(sets, "node").select("query", "part", "node", "names")
-    return queries.select(F.col("node").alias("query"), "part", F.col("names").alias("names")).groupBy("query", "part").cogroup(
-        others.groupBy("query", "part")).applyInArrow(_search(percent), "a long, b long")
+    dealt = pairs.join(parts, "a").select(F.col("a").alias("query"), F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), F.col("b").alias("node"), F.lit(False).alias("asks"))
+    queries = parts.select(F.col("a").alias("query"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("node"), F.lit(True).alias("asks"))
+    # whole sets are large, so they move only twice: to their node's pairs, and from there to the searches
+    return dealt.union(queries).join(sets, "node").groupBy("query", "part").applyInArrow(_search(percent), "a long, b long")
 
 
 def _likely(counted: DataFrame, percent: int) -> DataFrame:
@@ -208,16 +224,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     counted = docs.select(text).mapInArrow(_frequent(width), "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
     top = np.array([r.name for r in counted.orderBy(F.desc("n"), "name").limit(FREQUENT).select("name").collect()], dtype=np.int64)
     frequent = spark.sparkContext.broadcast(np.sort(top.view(_U)))
-    places = b.block_count(docs, text)
-    texts = b.into_blocks(docs, id_col, text, places)
-    copies = b.later_copies(texts)
-    shared = b.meet(b.ask(texts, copies, _prefix_names(width, percent, places, frequent), b.MESSAGE), b.shared_names)
-    nodes = cut_lineage(b.ask(texts, copies.union(shared), _shared_prefixes(width, percent, frequent), _NODES))
-
-    some = nodes.where(F.size("tokens") > 0)
-    homes = some.groupBy("node").agg(F.min("doc").alias("doc"))
-    met = cut_lineage(some.dropDuplicates(["node"]).select("node", "size", F.explode(F.arrays_zip("tokens", "places")).alias("t"))
-                      .select("node", "size", F.col("t.tokens").alias("token"), F.col("t.places").alias("at")))
+    ranges = b.block_count(docs, text)
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(b.LAST_ID))).alias("doc"), F.col(text).alias("text"))
+    sets = cut_lineage(texts.mapInArrow(_first_shingles(width, percent, frequent), "doc long, size long, node long, names binary"))
+    nodes = sets.select("doc", "size", "node")
+    homes = nodes.where("size > 0").groupBy("node").agg(F.min("doc").alias("doc"))
+    placed = sets.where("size > 0").select("node", "size", "names").dropDuplicates(["node"]).withColumn("place", F.pmod(F.xxhash64("node"), F.lit(ranges)))
+    shared = b.meet(placed.groupBy("place").applyInArrow(_names_sent(ranges), b.MESSAGE), b.shared_names)
+    met = cut_lineage(b.ask(placed, shared, _shared, "node long, size long, token long, at int"))
     # what two texts have from a shingle on must be enough; for the first that a similar pair shares it is
     reach = lambda x, y: F.least(F.col(f"{x}size") - F.col(f"{x}at"), F.col(f"{y}size") - F.col(f"{y}at")) * (100 + percent) >= percent * (
         F.col(f"{x}size") + F.col(f"{y}size"))
@@ -237,7 +251,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
                    & close(F.col("x.size"), F.col("y.size"))).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
         F.count("*").alias("n"), F.first("x.size").alias("m"), F.first("y.size").alias("k"))
-    second = _links(_likely(pairs, percent), texts, homes, width, percent)
+    second = cut_lineage(_links(_likely(pairs, percent), texts, homes, width, percent))
 
     groups = connected_components(first.union(second))
     rooted = nodes.join(groups, "node", "left").select("doc", "size", F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("root"))
