@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakegate.session import cut_lineage
+
 
 def _cols(cols):
     return [cols] if isinstance(cols, (str, Column)) else list(cols)
@@ -128,15 +130,15 @@ def number_rows(df: DataFrame, order_cols, n_partitions: int | None = None) -> D
 
     The table is range-partitioned and sorted; each partition's rows are numbered by
     position and shifted by the row count of the partitions before it.  Only the
-    per-partition counts (one row per partition) travel to a single window.  Rows that tie
-    on every order column may swap numbers between evaluations, so give a total order (or
-    materialise the result) when rows are selected by number more than once.
+    per-partition counts (one row per partition) travel to a single window.  The sorted rows
+    are stored once, since sorting them again for the counts could cut the ranges elsewhere.
+    Rows that tie on every order column get their numbers in any order, but keep them.
     """
     order = [_c(c) for c in order_cols]
     n = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"),
-                           F.monotonically_increasing_id().alias("_mid"))
+    tagged = cut_lineage(ranged.select("*", F.spark_partition_id().alias("_pid"),
+                                       F.monotonically_increasing_id().alias("_mid")))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
@@ -335,8 +337,6 @@ def copy_numbers(df: DataFrame, keys, order_col: str, out: str = "copy_no") -> D
     Within a group the numbers are a permutation of 1..n, so when the rows of a group are
     identical copies the set of numbered rows is the same on every run.
     """
-    from lakegate.session import cut_lineage
-
     keys = list(keys)
     # Partition ids must be the same in both branches below, so the tagged rows are
     # materialised once (a reliable checkpoint) before they are numbered and counted.

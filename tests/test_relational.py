@@ -77,6 +77,13 @@ def test_backward_fill_example(spark):
     assert [r.price_ffill for r in got.orderBy("offset").collect()] == [10.0, 10.0, 10.0, 25.0, 25.0]
 
 
+def test_many_rows_get_each_number_once_beside_other_columns(spark):
+    n = 3_000_000
+    df = spark.range(n).select(F.xxhash64("id").alias("key"), F.concat(F.lit("row "), F.col("id")).alias("other"))
+    got = rel.number_rows(df, ["key"]).agg(F.countDistinct("row_no"), F.min("row_no"), F.max("row_no")).first()
+    assert tuple(got) == (n, 1, n)
+
+
 def test_number_rows_is_a_permutation_in_order(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice([None, 1, 2, 3, 4]), rnd.random(), i) for i in range(1000)]
