@@ -202,11 +202,13 @@ def _links(pairs: DataFrame, texts: DataFrame, homes: DataFrame, width: int, per
     return dealt.union(queries).join(sets, "node").groupBy("query", "part").applyInArrow(_search(percent), "a long, b long")
 
 
-def _likely(counted: DataFrame, percent: int) -> DataFrame:
-    """Pairs that can still be similar, from ``n``, the first shingles both have, and their sizes ``m`` and ``k``.
+def _likely(pairs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Pairs that can still be similar, from their sizes and the number of first shingles in ``met`` that both have.
 
     One of the two has all its first shingles compared with the other's, so beyond them it must make up for all misses.
     """
+    left, right = met.select(F.col("node").alias("a"), "token", F.col("size").alias("m")), met.select(F.col("node").alias("b"), "token", F.col("size").alias("k"))
+    counted = pairs.join(left, "a").join(right, ["b", "token"]).groupBy("a", "b").agg(F.count("*").alias("n"), F.first("m").alias("m"), F.first("k").alias("k"))
     rest = F.ceil(F.greatest("m", "k") * percent / 100) - 1
     return counted.where((F.col("n") + rest) * (100 + percent) >= percent * (F.col("m") + F.col("k"))).select("a", "b")
 
@@ -236,22 +238,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     reach = lambda x, y: F.least(F.col(f"{x}size") - F.col(f"{x}at"), F.col(f"{y}size") - F.col(f"{y}at")) * (100 + percent) >= percent * (
         F.col(f"{x}size") + F.col(f"{y}size"))
     close = lambda x, y: F.lit(100) * F.least(x, y) >= F.lit(percent) * F.greatest(x, y)
-    hub = met.groupBy("token").agg(F.min(F.struct("node", "size", "at")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("token", "hub")
+    # edits put rare shingles first, so the text where a shared one comes earliest is the least edited copy
+    hub = met.groupBy("token").agg(F.min(F.struct("at", "node", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("token", "hub")
     near = met.join(hub, "token").where((F.col("node") != F.col("hub.node")) & close(F.col("size"), F.col("hub.size")) & reach("", "hub."))
     hubs = near.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct()
-    left, right = met.select(F.col("node").alias("a"), "token", F.col("size").alias("m")), met.select(F.col("node").alias("b"), "token", F.col("size").alias("k"))
-    both = hubs.join(left, "a").join(right, ["b", "token"]).groupBy("a", "b").agg(F.count("*").alias("n"), F.first("m").alias("m"), F.first("k").alias("k"))
-    first = cut_lineage(_links(_likely(both, percent), texts, homes, width, percent))
+    first = cut_lineage(_links(_likely(hubs, met, percent), texts, homes, width, percent))
 
     groups = connected_components(first)
     placed = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("token").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("token")
-    open_ = cut_lineage(placed.join(mixed, "token"))
-    x, y = open_.alias("x"), open_.alias("y")
-    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
-                   & close(F.col("x.size"), F.col("y.size"))).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
-        F.count("*").alias("n"), F.first("x.size").alias("m"), F.first("y.size").alias("k"))
-    second = cut_lineage(_links(_likely(pairs, percent), texts, homes, width, percent))
+    mixed = placed.groupBy("token").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.min(F.struct("at", "node", "root")).alias("hub")).where("r < s")
+    open_ = cut_lineage(placed.join(mixed.select("token", F.col("hub.root").alias("main")), "token"))
+    # of two texts in different groups, at least one is outside the main group of their list
+    x, y = open_.where("root != main").alias("x"), open_.alias("y")
+    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") != F.col("y.root"))
+                   & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
+                   & close(F.col("x.size"), F.col("y.size")) & reach("x.", "y.")).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    second = cut_lineage(_links(_likely(pairs, open_, percent), texts, homes, width, percent))
 
     groups = connected_components(first.union(second))
     rooted = nodes.join(groups, "node", "left").select("doc", "size", F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("root"))

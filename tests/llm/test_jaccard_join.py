@@ -59,6 +59,26 @@ def test_groups_match_all_pairs(spark, monkeypatch):
         assert sorted(map(tuple, got), key=str) == brute(rows, width, percent)
 
 
+def test_large_family_with_copies_far_from_the_rest(spark):
+    """Invented copies of one text: edits put many out of the original's reach, and some of those link to each other."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(140)]
+    rows = []
+    for _ in range(60):
+        near = list(base)
+        for _ in range(rng.randint(1, 8)):
+            near[rng.randrange(len(near))] = f"x{rng.randrange(10 ** 6)}"
+        rows.append(" ".join(near))
+        for _ in range(rng.randint(0, 2)):
+            near[rng.randrange(len(near))] = f"x{rng.randrange(10 ** 6)}"
+            rows.append(" ".join(near))
+    rows = list(enumerate(rows))
+    want = brute(rows, 5, 80)
+    assert 5 < len({c for _, _, c in want}) < len({t for _, t in rows}) - 20
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == want
+
+
 def test_search_finds_what_intersections_find():
     rng = np.random.default_rng(2)
     for _ in range(50):
