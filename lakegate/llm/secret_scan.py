@@ -1,8 +1,8 @@
 """Finds credentials in texts and tells live-looking ones from widely copied examples.
 
 Everything runs as built-in Spark functions.  Patterns find candidates in one pass over the texts.  The values of
-looser candidates are then counted over the corpus by distinct owners: a key that many owners show is an example from
-a manual, one that a single owner shows looks live.
+looser candidates are then counted over the corpus by distinct owners: a key that a large part of all owners show is an
+example from a manual, every other one looks live.
 """
 
 from __future__ import annotations
@@ -41,28 +41,29 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda s: s["out"])).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", most_owners: int = 1, most_rows: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", example_share: float = 0.5, least_owners: int = 5) -> DataFrame:
     """Adds ``base`` and ``added``: spans with ``kind``, ``first``, ``last`` (code points, end exclusive), ``value``.
 
-    ``base`` has all matches of the fixed patterns.  ``added`` has long mixed strings outside them that look live: at
-    most ``most_owners`` owners and ``most_rows`` different texts show the value.  Null and empty texts have no spans;
-    null owners count as one owner.  Columns of ``docs`` with these names are replaced, ``text`` is left out.
+    ``base`` has all matches of the fixed patterns.  ``added`` has the long mixed strings outside them, except copied
+    examples: values that at least ``example_share`` of all owners show, and ``least_owners`` of them.  In how many texts
+    an owner shows a value does not matter, and a few mirrored copies do not make a key an example.  Null and empty texts
+    have no spans; null owners count as one owner.  Columns of ``docs`` with these names are replaced, ``text`` is left out.
     """
-    rest = [c for c in docs.columns if c not in (text, "base", "added", "__row", "__owner")]
+    rest = [c for c in docs.columns if c not in (text, "base", "added", "__owner")]
     body = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(*(_spans(body, *p) for p in PATTERNS))
-    row = cut_lineage(docs.select(*rest, F.xxhash64(body).alias("__row"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("__owner"),
+    row = cut_lineage(docs.select(*rest, F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("__owner"),
                                   base.alias("base"), _spans(body, *LOOSE).alias("loose")))
     free = F.filter("loose", lambda x: ~F.exists("base", lambda y: (x["first"] < y["last"]) & (y["first"] < x["last"])))
     row = row.withColumn("loose", free)
-    shown = row.where(F.size("loose") > 0).select("__row", "__owner", F.explode(F.array_distinct(F.transform("loose", lambda x: F.sha2(x["value"], 256)))).alias("value"))
-    by_owner = shown.groupBy("value", "__owner", "__row").agg(F.lit(1).alias("one")).groupBy("value", "__owner").agg(F.count("one").alias("texts"))
-    live = by_owner.groupBy("value").agg(F.count("__owner").alias("owners"), F.sum("texts").alias("texts")).where(
-        (F.col("owners") <= most_owners) & (F.col("texts") <= most_rows)).select("value")
-    # a live value has few texts, so this list is short for each text and the lists together are small
-    told = shown.select("__row", "value").distinct().join(live, "value").groupBy("__row").agg(F.collect_set("value").alias("live"))
-    added = F.filter("loose", lambda x: F.array_contains(F.coalesce("live", F.array().cast("array<string>")), F.sha2(x["value"], 256)))
-    return row.join(told, "__row", "left").select(*rest, "base", added.alias("added"))
+    shown = row.select("__owner", F.explode("loose").alias("span")).select("__owner", F.sha2("span.value", 256).alias("value")).distinct()
+    everyone = row.agg(F.count_distinct("__owner").alias("everyone"))
+    known = shown.groupBy("value").agg(F.count("__owner").alias("owners")).join(F.broadcast(everyone)).where(
+        (F.col("owners") >= least_owners) & (F.col("owners") >= F.col("everyone") * example_share))
+    # few values reach so many owners, so one list of them goes to every task and no text has to move
+    examples = known.agg(F.collect_list("value").alias("__examples"))
+    added = F.filter("loose", lambda x: ~F.array_contains("__examples", F.sha2(x["value"], 256)))
+    return row.join(F.broadcast(examples)).select(*rest, "base", added.alias("added"))
 
 
 def _written(spans: Column) -> Column:
