@@ -67,3 +67,14 @@ def test_row_id_text_forms(spark):
     import hashlib
     want = hashlib.md5("12024-01-01 00:00:002024-01-01 00:05:0078102.5".encode()).hexdigest()
     assert loads.row_id(df).first().unique_row_id == want
+
+
+def test_raw_files_of_all_trip_tables_come_back_whole(spark, odd):
+    want = set()
+    for table, pickup in [("yellow_trips", "tpep_pickup_datetime"), ("green_trips", "lpep_pickup_datetime"), ("fhv_trips", "pickup_datetime")]:
+        times = [r[0] for r in spark.read.parquet(f"{odd}/{table}.parquet").select(F.col(pickup).cast("string")).collect()]
+        known = [t for t in times if t]
+        want |= {(table, reader, len(times), min(known), max(known)) for reader in ["csv_declared", "csv_inferred", "json_declared"]}
+    got = loads.read_raw_trip_files(spark, odd).collect()
+    assert len(got) == 9
+    assert {(r.table, r.reader, r.rows, str(r.first_pickup), str(r.last_pickup)) for r in got} == want
