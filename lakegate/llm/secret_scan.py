@@ -1,12 +1,14 @@
 """Finds credentials in texts and tells live-looking ones from widely copied examples.
 
-Everything runs as built-in Spark functions.  Patterns find candidates in one pass over the texts.  The values of
-looser candidates are then counted over the corpus by distinct owners: a key that a large part of all owners show is an
-example from a manual, every other one looks live.
+Everything runs as built-in Spark functions.  Patterns find candidates in one pass over the texts.  Their values are
+then counted over the corpus by distinct owners: a value that a large part of all owners show is an example from a
+manual, every other one looks live.  Matches of the fixed patterns are reported either way, looser ones only if live.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,35 +44,38 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
 
 
 def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", example_share: float = 0.5, least_owners: int = 5) -> DataFrame:
-    """Adds ``base`` and ``added``: spans with ``kind``, ``first``, ``last`` (code points, end exclusive), ``value``.
+    """Adds ``base``, ``copied`` and ``added``: spans with ``kind``, ``first``, ``last`` (code points, end exclusive), ``value``.
 
-    ``base`` has all matches of the fixed patterns.  ``added`` has the long mixed strings outside them, except copied
-    examples: values that at least ``example_share`` of all owners show, and ``least_owners`` of them.  In how many texts
+    ``base`` has all matches of the fixed patterns, ``copied`` those of them that are copied examples.  ``added`` has the
+    long mixed strings outside ``base``, except copied examples.  These are values that at least ``example_share`` of all owners show, and ``least_owners`` of them.  In how many texts
     an owner shows a value does not matter, and a few mirrored copies do not make a key an example.  Null and empty texts
     have no spans; null owners count as one owner.  Columns of ``docs`` with these names are replaced, ``text`` is left out.
     """
-    rest = [c for c in docs.columns if c not in (text, "base", "added", "__owner")]
+    rest = [c for c in docs.columns if c not in (text, "base", "copied", "added", "__owner")]
     body = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(*(_spans(body, *p) for p in PATTERNS))
     row = cut_lineage(docs.select(*rest, F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("__owner"),
                                   base.alias("base"), _spans(body, *LOOSE).alias("loose")))
     free = F.filter("loose", lambda x: ~F.exists("base", lambda y: (x["first"] < y["last"]) & (y["first"] < x["last"])))
     row = row.withColumn("loose", free)
-    shown = row.select("__owner", F.explode("loose").alias("span")).select("__owner", F.sha2("span.value", 256).alias("value")).distinct()
+    shown = row.select("__owner", F.explode(F.concat("base", "loose")).alias("span")).select("__owner", F.sha2("span.value", 256).alias("value")).distinct()
     everyone = row.agg(F.count_distinct("__owner").alias("everyone"))
     known = shown.groupBy("value").agg(F.count("__owner").alias("owners")).join(F.broadcast(everyone)).where(
         (F.col("owners") >= least_owners) & (F.col("owners") >= F.col("everyone") * example_share))
     # few values reach so many owners, so one list of them goes to every task and no text has to move
     examples = known.agg(F.collect_list("value").alias("__examples"))
-    added = F.filter("loose", lambda x: ~F.array_contains("__examples", F.sha2(x["value"], 256)))
-    return row.join(F.broadcast(examples)).select(*rest, "base", added.alias("added"))
+    known_example = lambda x: F.array_contains("__examples", F.sha2(x["value"], 256))
+    return row.join(F.broadcast(examples)).select(*rest, "base", F.filter("base", known_example).alias("copied"),
+                                                  F.filter("loose", lambda x: ~known_example(x)).alias("added"))
 
 
-def _written(spans: Column) -> Column:
-    """``kind:first:last`` in order of place, then of kind as listed."""
+def _written(spans: Column, verdict: Callable[[Column], Column] | None = None) -> Column:
+    """``kind:first:last``, with ``:verdict`` if asked for, in order of place, then of kind as listed."""
     kinds = F.array(*(F.lit(p[0]) for p in [*PATTERNS, LOOSE]))
-    keyed = F.transform(spans, lambda s: F.struct(s["first"], F.array_position(kinds, s["kind"]), s["last"], s["kind"].alias("kind")))
-    return F.array_join(F.transform(F.sort_array(keyed), lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+    more = ["verdict"] if verdict else []
+    keyed = F.transform(spans, lambda s: F.struct(s["first"], F.array_position(kinds, s["kind"]), s["last"], s["kind"].alias("kind"),
+                                                  *(verdict(s).alias(m) for m in more)))
+    return F.array_join(F.transform(F.sort_array(keyed), lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"], *(s[m] for m in more))), ",")
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
@@ -91,8 +96,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
 
 def secret_spans(spark, root: str) -> DataFrame:
-    """Credentials of every document: counts by kind and the places of all."""
+    """Credentials of every document: counts by kind, the places of all, and which of the fixed patterns' look live."""
     found = find_secrets(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    verdict = lambda s: F.when(F.array_contains("copied", s), "example").otherwise("live")
     return found.select("doc_id", *(count(p[0]) for p in PATTERNS), F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
-                        _written(F.concat("base", "added")).alias("spans"))
+                        _written(F.concat("base", "added")).alias("spans"), _written(F.col("base"), verdict).alias("base_verdicts"))
