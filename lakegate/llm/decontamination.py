@@ -104,12 +104,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     Words are runs of ASCII letters and digits and of all other characters beyond ASCII; A-Z count as a-z.  A window
     is ``size`` consecutive words of an item, or all words of a shorter one.  Adds ``n_words``, ``hits`` (word ranges,
     end exclusive, not touching each other) and ``items`` (ids as text, sorted).  Null and wordless texts and items
-    match nothing, and items without an id are left out.  Columns of ``docs`` with these names are replaced; ``keep``
+    match nothing.  Passages of items without an id are hits like any others, but add nothing to ``items``.  Columns of ``docs`` with these names are replaced; ``keep``
     lists the columns to return, by default all.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    parts = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("string"), F.col(item_text))
+    parts = benchmark.select(F.col(item_col).cast("string"), F.col(item_text))
     found = parts.mapInArrow(_item_windows(size), "length int, name long, words binary, item string")
     known = cut_lineage(found.groupBy("length", "name", "words").agg(F.collect_set("item").alias("items")))
     passes = max(1, -(-known.count() // TABLE_WINDOWS))

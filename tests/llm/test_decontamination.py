@@ -30,11 +30,11 @@ def brute(items, text, size=10):
     for item, other in items:
         other = words_of(other)
         length = min(size, len(other))
-        for k in range(len(other) - length + 1 if other and item is not None else 0):
+        for k in range(len(other) - length + 1 if other else 0):
             for i in range(len(words) - length + 1):
                 if words[i:i + length] == other[k:k + length]:
                     hit |= set(range(i, i + length))
-                    found.add(item)
+                    found |= {item} - {None}
     return len(words), hit, found
 
 
@@ -59,6 +59,15 @@ def test_passages_are_cut_out(spark):
     assert got == {1: "Before it, ! " + "and after " * 9, 3: "clean text", 4: None}
 
 
+def test_passages_of_items_without_an_id_are_hits(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, f"{passage} " + "and after " * 9), (2, passage), (3, "clean text")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage)], "item_id string, text string")
+    found = {r.doc_id: ([tuple(h) for h in r.hits], r["items"]) for r in d.find_benchmark(docs, benchmark).collect()}
+    assert found == {1: ([(0, 11)], []), 2: ([(0, 11)], []), 3: ([], [])}
+    assert {r.doc_id: r.text for r in d.remove_benchmark(docs, benchmark).collect()} == {1: " " + "and after " * 9, 3: "clean text"}
+
+
 def test_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert d.find_benchmark(docs, none).first().hits == []
