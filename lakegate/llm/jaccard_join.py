@@ -15,7 +15,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.llm import blocks as b
@@ -86,7 +86,7 @@ class _Prefixes:
 
 
 def _first_shingles(width: int, percent: int, frequent):
-    """Document, set size, node and packed first shingles of each text."""
+    """Document, set size, node and packed first shingles of each text, then the columns that follow the text."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
@@ -94,8 +94,9 @@ def _first_shingles(width: int, percent: int, frequent):
                 found = _Prefixes(column, width, percent, frequent.value)
                 cuts = np.searchsorted(found.text, np.arange(len(column) + 1))
                 names = pa.array([found.names[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, 500), pa.array(found.sizes.astype(np.int64)), pa.array(found.nodes), names],
-                                                 names=["doc", "size", "node", "names"])
+                more = [batch.column(i).slice(a, 500) for i in range(2, batch.num_columns)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, 500), pa.array(found.sizes.astype(np.int64)), pa.array(found.nodes), names, *more],
+                                                 names=["doc", "size", "node", "names", *batch.schema.names[2:]])
     return work
 
 
@@ -213,13 +214,20 @@ def _likely(pairs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
     return counted.where((F.col("n") + rest) * (100 + percent) >= percent * (F.col("m") + F.col("k"))).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+def _row_name(id_col: str, text: str) -> Column:
+    """A name for id and text together, so that rows that repeat an id can be told apart."""
+    return F.xxhash64(F.coalesce(F.col(id_col).cast("long"), F.lit(int(b.LAST_ID))), F.col(text))
+
+
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
+                   with_rows: bool = False) -> DataFrame:
     """The group of each document: all that links of at least ``percent`` Jaccard similarity connect.
 
     A document's set has its distinct runs of ``width`` words, with A-Z as a-z; with fewer words it has the whole
     sequence.  Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in the group, one row for each
     input row.  Null, empty and wordless texts link with nothing.  A null id counts as larger than every other and
-    stays null.  Rows that repeat an id are compared like any others.  Other columns are ignored.
+    stays null.  Rows that repeat an id are compared like any others.  Other columns are ignored.  ``with_rows`` adds
+    ``row``, a name for id and text together, and ``first_row``, that of one row with the smallest id in the group.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -228,8 +236,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     frequent = spark.sparkContext.broadcast(np.sort(top.view(_U)))
     ranges = b.block_count(docs, text)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(b.LAST_ID))).alias("doc"), F.col(text).alias("text"))
-    sets = cut_lineage(texts.mapInArrow(_first_shingles(width, percent, frequent), "doc long, size long, node long, names binary"))
-    nodes = sets.select("doc", "size", "node")
+    row = ["row"] if with_rows else []
+    named = texts.withColumns({r: _row_name("doc", "text") for r in row})
+    sets = cut_lineage(named.mapInArrow(_first_shingles(width, percent, frequent), "doc long, size long, node long, names binary" + ", row long" * with_rows))
+    nodes = sets.select("doc", "size", "node", *row)
     homes = nodes.where("size > 0").groupBy("node").agg(F.min("doc").alias("doc"))
     placed = sets.where("size > 0").select("node", "size", "names").dropDuplicates(["node"]).withColumn("place", F.pmod(F.xxhash64("node"), F.lit(ranges)))
     shared = b.meet(placed.groupBy("place").applyInArrow(_names_sent(ranges), b.MESSAGE), b.shared_names)
@@ -257,18 +267,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     second = cut_lineage(_links(_likely(pairs, open_, percent), texts, homes, width, percent))
 
     groups = connected_components(first.union(second))
-    rooted = nodes.join(groups, "node", "left").select("doc", "size", F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("root"))
-    least = rooted.where("root is not null").groupBy("root").agg(F.min("doc").alias("least"))
+    rooted = nodes.join(groups, "node", "left").select("doc", "size", *row, F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("root"))
+    least = rooted.where("root is not null").groupBy("root").agg(F.min("doc").alias("least"), *(F.min_by(r, F.struct("doc", r)).alias("first_row") for r in row))
     real = lambda c: F.when(F.col(c) != int(b.LAST_ID), F.col(c))
     return rooted.join(least, "root", "left").withColumn("least", F.coalesce("least", "doc")).select(
-        real("doc").alias("doc_id"), F.col("size").alias("n_shingles"), real("least").alias("component_id"))
+        real("doc").alias("doc_id"), F.col("size").alias("n_shingles"), real("least").alias("component_id"),
+        *row, *(F.coalesce("first_row", r).alias("first_row") for r in row))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Documents with the smallest ``doc_id`` of their group; of equal rows one stays. Rows with a null id stay."""
-    groups = similar_groups(docs, width=width, percent=percent)
-    gone = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """One document with the smallest ``doc_id`` of each group; of equal rows one stays. Rows with a null id stay.
+
+    Rows are removed by id and text together, so another text with the same id stays.
+    """
+    groups = similar_groups(docs, width=width, percent=percent, with_rows=True)
+    gone = groups.where("doc_id is not null and row != first_row").select("doc_id", F.col("row").alias("__row")).distinct()
+    # the keys of the join are among those of the last step, so texts move once for both
+    kept = docs.withColumn("__row", _row_name("doc_id", "text")).join(gone, ["doc_id", "__row"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "__row", "text"]).select(*docs.columns)
 
 
 def near_duplicates(spark, root: str) -> DataFrame:

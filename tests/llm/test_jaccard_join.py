@@ -96,6 +96,15 @@ def test_one_of_each_group_stays(spark):
     assert keep_one_of_each(docs.limit(0)).collect() == []
 
 
+def test_rows_that_share_an_id_are_removed_by_their_texts(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
+    near, other = text + " sixteen", "a text that stands nowhere else"
+    docs = spark.createDataFrame([(1, text), (4, near), (4, other), (6, near + " x"), (2, "q " + other), (2, "q " + other + " r s t u v w x y z"),
+                                  (7, f"k {text.upper()} l"), (8, "m n o p q r"), (8, "M n o p q r")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.text.lower()) for r in keep_one_of_each(docs).collect())
+    assert got == [(1, text), (2, "q " + other), (2, "q " + other + " r s t u v w x y z"), (4, other), (8, "m n o p q r")]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90), (90, 100), (5, 5)], "a long, b long")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {**{i: 0 for i in range(1, 61)}, 100: 90}
