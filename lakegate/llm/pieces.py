@@ -6,11 +6,8 @@ array operations.
 
 from __future__ import annotations
 
-import json
-import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 
@@ -46,44 +43,6 @@ def flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(sizes.sum())), sizes
 
 
-class ByteLevelEncoder:
-    """Encodes pieces with a tokenizer of the tokenizers library.
-
-    With a plain byte-level tokenizer, a blank and Latin letters are always one word, so such pieces go straight to
-    its model; this skips the splitting and the character positions, which cost more than the merges.
-    """
-
-    _WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
-
-    def __init__(self, tokenizer_json: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.largest_id = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
-        parts = json.loads(tokenizer_json)
-        before = parts.get("pre_tokenizer") or {}
-        self._direct = (parts.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex", True)
-                        and not before.get("add_prefix_space") and not any(x["content"].isalpha() for x in parts["added_tokens"]))
-        self._ends = {"": [], **{c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in ".,"}}
-
-    def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found: list = [None] * len(pieces)
-        tokenize, rest = self.tokenizer.model.tokenize, []
-        for i, piece in enumerate(pieces):
-            word = self._WORD.fullmatch(piece) if self._direct else None
-            if word:
-                letters = word[1].encode().decode("latin-1").translate(BYTE_LETTERS)
-                found[i] = [t.id for t in tokenize(letters)] + self._ends[word[2]]
-            else:
-                rest.append(i)
-        for i, e in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)):
-            found[i] = e.ids
-        return flat(found)
-
-
 class PieceCache:
     """Ids of pieces, kept as one long array. ``encode`` gives new pieces' ids, one after another, and their counts."""
 
@@ -136,12 +95,6 @@ class PieceCache:
         return ids, np.add.reduceat(sizes, firsts)
 
 
-@lru_cache(maxsize=1)
-def worker_cache(tokenizer_json: str) -> PieceCache:
-    """The cache that a worker process keeps from task to task."""
-    return PieceCache(ByteLevelEncoder(tokenizer_json))
-
-
 def text_parts(column, limit: int = 1 << 20):
     """Row ranges and texts of an Arrow column, about ``limit`` bytes of whole texts at a time."""
     at, size, texts = 0, 0, []

@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegate.llm.pieces import text_parts, worker_cache
+from lakegate.llm.byte_level import byte_level_encoder
+from lakegate.llm.pieces import flat, text_parts
 from lakegate.llm.store import new_file, open_random
 from lakegate.session import ship_package, work_path
 
@@ -107,26 +108,24 @@ class TokenFile:
 
 def _write(tokenizer_json: str, end_id: int | None, folder: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = worker_cache(tokenizer_json)
-        bits = max(1, max(cache.encode.largest_id, end_id or 0).bit_length())
+        encoder = byte_level_encoder(tokenizer_json)
+        bits = max(1, max(encoder.largest_id, end_id or 0).bit_length())
         ids, sizes, docs, nth = [], [], [], 0
         place = TaskContext.get().partitionId()
 
         def finish() -> pa.RecordBatch:
             out, path = new_file(folder, ".ids")
             with out:
-                flat, size = np.concatenate(ids), np.concatenate(sizes)
-                for part in file_bytes(flat, docs, size, bits):
+                whole, size = np.concatenate(ids), np.concatenate(sizes)
+                for part in file_bytes(whole, docs, size, bits):
                     out.write(part)
-            return pa.RecordBatch.from_pylist([{"place": place, "nth": nth, "path": path, "n_ids": len(flat), "n_docs": len(docs)}])
+            return pa.RecordBatch.from_pylist([{"place": place, "nth": nth, "path": path, "n_ids": len(whole), "n_docs": len(docs)}])
 
         for batch in batches:
             names = batch.column(0).to_pylist()
             for a, z, texts in text_parts(batch.column(1)):
-                found, size = cache.texts(texts)
-                if end_id is not None:
-                    found = np.insert(found, np.cumsum(size), end_id)
-                    size = size + 1
+                tail = [] if end_id is None else [end_id]
+                found, size = flat([encoder.ids(text or "") + tail for text in texts])
                 ids.append(found)
                 sizes.append(size)
                 docs += names[a:z]

@@ -53,7 +53,7 @@ def test_manifest_matches_trees_built_level_by_level(spark, tmp_path):
             i += 7
             rows.append((i * 31 % 40_009, None if i % 5 == 0 else f"source {i % 3}", lang, i % 90, None if i % 11 == 0 else f"Text No {i} É\n"))
     rows += [rows[40]] * 3 + [(None, None, "en", None, "A"), (None, None, "en", None, "B"), (rows[50][0], "x", "de", 1, "")]
-    spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string").withColumnsRenamed({}).selectExpr(
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string").selectExpr(
         "*", "'x' tree", "1 size").write.parquet(f"{tmp_path}/documents.parquet")
     found = merkle_manifest.document_manifest(spark, str(tmp_path))
     assert found.columns == ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"]
