@@ -130,11 +130,14 @@ def search_cell(queries: pa.Table, entries: pa.Table, keep: int) -> pa.Table:
                     top = _best(exact, low_ids, keep)
                     scores[q], found[q], firsts[q] = exact[top], ids[top], low_ids[top]
     real = np.isfinite(scores)
-    return pa.table({"query": np.repeat(names, real.sum(axis=1)), "entry": found[real], "score": scores[real]})
+    return pa.table({"query": np.repeat(names, real.sum(axis=1)), "entry": found[real], "score": scores[real], "first": firsts[real]})
 
 
 def nearest_entries(index: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
-    """Columns ``query``, ``entry`` and ``score``: the ``keep`` nearest index entries of each entry in ``queries``."""
+    """Columns ``query``, ``entry`` and ``score``: the ``keep`` nearest index entries of each entry in ``queries``.
+
+    Entries that tie are taken in the order of their smallest ids.
+    """
     spark = index.sparkSession
     n, q = index.count(), queries.count()
     down = max(1, -(-q // QUERY_ROWS))
@@ -147,10 +150,12 @@ def nearest_entries(index: DataFrame, queries: DataFrame, keep: int) -> DataFram
 
     def cell(asked: pa.Table, entries: pa.Table) -> pa.Table:
         if not len(asked) or not len(entries):
-            return pa.table({"query": pa.array([], pa.int64()), "entry": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+            return pa.table({c: pa.array([], pa.float64() if c == "score" else pa.int64()) for c in ("query", "entry", "score", "first")})
         return search_cell(asked, entries, keep)
 
-    return left.groupBy("x", "y", "dims").cogroup(right.groupBy("x", "y", "dims")).applyInArrow(cell, "query long, entry long, score double")
+    met = left.groupBy("x", "y", "dims").cogroup(right.groupBy("x", "y", "dims")).applyInArrow(cell, "query long, entry long, score double, first long")
+    nth = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first"))
+    return met.withColumn("nth", nth).where(F.col("nth") <= keep).select("query", "entry", "score")
 
 
 def search(rows: DataFrame, queries: DataFrame, id_col: str, vector_col: str, nearest: int = 5) -> DataFrame:
@@ -164,9 +169,7 @@ def search(rows: DataFrame, queries: DataFrame, id_col: str, vector_col: str, ne
     index = build_index(rows, id_col, vector_col, nearest)
     asked = usable_rows(queries, id_col, vector_col).join(index.select("vector", "entry"), "vector").select("id", "entry")
     near = nearest_entries(index, index.join(asked.select("entry").distinct(), "entry", "left_semi"), nearest + 1)
-    nth = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.expr("ids[0]").asc_nulls_last()))
-    listed = near.join(index.select("entry", "ids"), "entry").withColumn("nth", nth).where(F.col("nth") <= nearest + 1)
-    lists = listed.groupBy("query").agg(F.collect_list(F.struct("entry", "score", "ids")).alias("near"))
+    lists = near.join(index.select("entry", "ids"), "entry").groupBy("query").agg(F.collect_list(F.struct("entry", "score", "ids")).alias("near"))
     # One of the ids in the query's own group of copies is the query itself.
     others = F.flatten(F.transform("near", lambda g: F.transform(
         F.filter(g["ids"], lambda x, i: (g["entry"] != F.col("entry")) | (i + 1 != F.coalesce(F.array_position(g["ids"], F.col("id")), F.lit(0)))),
