@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from lakegate.session import ship_package, work_path
 CODE_BITS = 256
 #: An estimate is off by more than so many standard deviations in about one of 700 cases.
 SPREAD = 3.0
-#: Entries and queries of one cell of the grid, at most on average; entries that are estimated at once.
+#: Entries and queries of one cell of the grid, at most on average; entries that are estimated at once. While an index is
+#: small, its cells grow with the root of its size, so that there are both enough cells and few partial results.
 ENTRY_ROWS, QUERY_ROWS, STEP_ROWS = 1 << 17, 1 << 15, 1 << 13
 SEED = 20_011
 
@@ -138,10 +140,8 @@ def nearest_entries(index: DataFrame, queries: DataFrame, keep: int) -> DataFram
 
     Entries that tie are taken in the order of their smallest ids.
     """
-    spark = index.sparkSession
     n, q = index.count(), queries.count()
-    down = max(1, -(-q // QUERY_ROWS))
-    across = max(1, -(-n // ENTRY_ROWS), -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // down))
+    down, across = max(1, -(-q // QUERY_ROWS)), max(1, -(-n // min(ENTRY_ROWS, 1 + 16 * isqrt(n))))
     each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     spot = lambda count: F.pmod(F.xxhash64("entry"), F.lit(count)).cast("int")
     first = F.coalesce(F.element_at("ids", 1), F.lit(int(np.iinfo(np.int64).max)))
