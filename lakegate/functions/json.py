@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A bare scalar: number, true, false or null.
 _SCALAR = r'[^,{}\[\]"]++'
-# How deep nested objects/arrays inside the extracted field may go.
+# Nesting that one regular expression covers. Deeper fields take the slower way of ``_deep_field_text``.
 _MAX_DEPTH = 6
 
 
@@ -46,3 +46,33 @@ def top_level_field_text(compact_text: Column, field: str) -> Column:
     pattern = "^\\{(?:" + _STRING + ":" + _VALUE + ",)*?\"" + field + "\":(" + _VALUE + ")[,}]"
     extracted = F.regexp_extract(compact_text, pattern, 1)
     return F.when(extracted != "", extracted)
+
+
+# Escapes in the order in which they must be told apart.
+_HIDDEN = (("\\\\", "\x01"), ('\\"', "\x02"), ("\\", "\x03"))
+
+
+def _deep_field_text(compact_text: Column, field: str) -> Column:
+    """As :func:`top_level_field_text`, at any depth.
+
+    Spark's own JSON path functions write numbers and escapes anew.  So backslashes become control characters, which can't
+    stand in JSON text, and strings and numbers become marked strings.  Afterwards all is turned back.
+    """
+    hidden = compact_text
+    for text, mark in _HIDDEN:
+        hidden = F.replace(hidden, F.lit(text), F.lit(mark))
+    hidden = F.regexp_replace(hidden, r'"([^"]*+)"', '"\x04$1"')
+    hidden = F.regexp_replace(hidden, r'(?<=[:,\[])([-0-9][-+.0-9eE]*+)(?=[,}\]])', '"\x05$1"')
+    found = F.get_json_object(hidden, f"$['\x04{field}']")
+    for i in range(1, 6):  # objects and lists come with the control characters escaped
+        found = F.replace(found, F.lit(f"\\u000{i}"), F.lit(chr(i)))
+    found = F.when(found.rlike("^[\x04\x05]"), F.concat(F.lit('"'), found, F.lit('"'))).otherwise(found)  # a lone value
+    found = F.replace(F.regexp_replace(found, '"\x05([^"]*+)"', "$1"), F.lit("\x04"), F.lit(""))
+    for text, mark in _HIDDEN:
+        found = F.replace(found, F.lit(mark), F.lit(text))
+    return found
+
+
+def field_text(compact_text: Column, field: str) -> Column:
+    """Raw JSON text of a top-level field, as written, however deep it is nested."""
+    return F.coalesce(top_level_field_text(compact_text, field), _deep_field_text(compact_text, field))

@@ -4,8 +4,8 @@ A key may hold a third of all rows, so nothing here sends one key's rows to a si
 task:
 
 * first/best row per key is a grouped ``min``/``max`` of a struct (map-side combine);
-* order-dependent operations per key (previous value, forward/backward fill) run inside
-  (key, time-bucket) windows and stitch bucket borders through a small per-bucket table;
+* order-dependent operations per key (previous value, forward/backward fill) are a scan over
+  even ranges of the sorted rows: each range works alone and hands on only its edge value;
 * global positions come from a range-partitioned sort plus per-partition offsets;
 * exact quantiles pick order statistics from that numbering instead of collecting values.
 """
@@ -51,22 +51,25 @@ def first_per_key(df: DataFrame, keys, order_cols, descending=()) -> DataFrame:
     return kept.select("m.r.*")
 
 
-def time_bucket(ts: Column, seconds: int) -> Column:
-    """Integer bucket of a timestamp; used to split a hot key's ordered rows into pieces."""
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")
+def in_ranges(df: DataFrame, key: str, order_cols) -> DataFrame:
+    """Cut the rows, sorted by key and order, into even ranges and number them in ``_bucket``.
+
+    The borders come from a sample of the data, so a key with many rows gets many ranges, however close in time its rows
+    are.  The rows are stored once: sorting again could cut elsewhere.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order_cols)
+    return cut_lineage(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 
-def previous_in_key(df: DataFrame, key: str, order_cols, value_cols, bucket: Column, prefix: str = "prev_"
-                    ) -> DataFrame:
+def _previous_in_key(b: DataFrame, key: str, order_cols, value_cols, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` (the value of the previous row of the same key) and ``is_first``.
 
-    Rows are windowed per (key, bucket); the first row of a bucket takes the last row of
-    the nearest earlier bucket from a per-bucket aggregate, which has one row per
-    (key, bucket) and is small.  A null key is a group of its own.
+    The first row of a key in a range takes the last row of the nearest earlier range, from
+    a table with one row for each key and range.  A null key is a group of its own.
     """
     value_cols = _cols(value_cols)
     order = [F.col(c) for c in order_cols]
-    b = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     b = b.withColumn("_rn", F.row_number().over(w))
     for c in value_cols:
@@ -82,20 +85,18 @@ def previous_in_key(df: DataFrame, key: str, order_cols, value_cols, bucket: Col
         f"{prefix}{c}": F.when(first_in_bucket, F.col("_prev_bucket_last")[c]).otherwise(F.col(f"{prefix}{c}"))
         for c in value_cols
     }).withColumn("is_first", first_in_bucket & F.col("_prev_bucket_last").isNull())
-    return out.drop("_rn", "_bucket", "_prev_bucket_last")
+    return out.drop("_rn", "_prev_bucket_last")
 
 
-def changes_only(df: DataFrame, key: str, value: str, order_cols, bucket: Column) -> DataFrame:
+def changes_only(df: DataFrame, key: str, value: str, order_cols) -> DataFrame:
     """Rows that are their key's first or whose value differs (null-safe) from the previous row."""
-    marked = previous_in_key(df, key, order_cols, [value], bucket, prefix="_prev_")
+    marked = _previous_in_key(in_ranges(df, key, order_cols), key, order_cols, [value], prefix="_prev_")
     keep = F.col("is_first") | ~F.col(value).eqNullSafe(F.col(f"_prev_{value}"))
-    return marked.filter(keep).drop(f"_prev_{value}", "is_first")
+    return marked.filter(keep).drop(f"_prev_{value}", "is_first", "_bucket")
 
 
-def _fill_one_way(df: DataFrame, key: str, value: str, order_cols, bucket: Column, forward: bool, out: str
-                  ) -> DataFrame:
+def _fill_one_way(b: DataFrame, key: str, value: str, order_cols, forward: bool, out: str) -> DataFrame:
     order = [F.col(c) for c in order_cols]
-    b = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     if forward:
         b = b.withColumn(out, F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -116,13 +117,13 @@ def _fill_one_way(df: DataFrame, key: str, value: str, order_cols, bucket: Colum
     carried = per_bucket.select(key, "_bucket", carry.alias("_carry"))
     joined = b.join(carried, [b[key].eqNullSafe(carried[key]), b["_bucket"] == carried["_bucket"]], "left").drop(
         carried[key]).drop(carried["_bucket"])
-    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry", "_bucket")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry")
 
 
-def fill_directional(df: DataFrame, key: str, value: str, order_cols, bucket: Column) -> DataFrame:
+def fill_directional(df: DataFrame, key: str, value: str, order_cols) -> DataFrame:
     """Add ``<value>_ffill`` and ``<value>_bfill``: last non-null at or before / first at or after."""
-    f = _fill_one_way(df, key, value, order_cols, bucket, True, f"{value}_ffill")
-    return _fill_one_way(f, key, value, order_cols, bucket, False, f"{value}_bfill")
+    f = _fill_one_way(in_ranges(df, key, order_cols), key, value, order_cols, True, f"{value}_ffill")
+    return _fill_one_way(f, key, value, order_cols, False, f"{value}_bfill").drop("_bucket")
 
 
 def number_rows(df: DataFrame, order_cols, n_partitions: int | None = None) -> DataFrame:
@@ -260,43 +261,23 @@ def date_spine(spark, start: str, end: str, inclusive: bool = False) -> DataFram
     return spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), last)).alias("day"))
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str, bucket_size: int = 100_000
-                       ) -> DataFrame:
-    """Add ``out`` = the largest ``value_col`` among rows with a smaller ``order_col``.
-
-    Works over the whole table without a single-partition window: rows are windowed per
-    ``order_col // bucket_size`` and earlier buckets contribute through a small
-    per-bucket maximum table (one row per bucket).
-    """
-    b = df.withColumn("_b", F.floor(F.col(order_col) / bucket_size).cast("bigint"))
-    w = Window.partitionBy("_b").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_in", F.max(value_col).over(w))
-    per = b.groupBy("_b").agg(F.max(value_col).alias("_bm"))
-    per = per.select("_b", F.max("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-                     .alias("_before"))
-    joined = b.join(per, "_b", "left")
-    return joined.withColumn(out, F.greatest(F.col("_in"), F.col("_before"))).drop("_b", "_in", "_before")
-
-
-def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, tiebreak: str, bucket_seconds: int = 3600
-                 ) -> DataFrame:
+def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, tiebreak: str) -> DataFrame:
     """Sessions per key: events at most ``gap_seconds`` apart (inclusive) form one session.
 
     Returns (key, session_start, session_end = last event + gap, num_events).  A session
     start is an event whose previous event of the key is absent or more than the gap
     earlier; every event then takes the latest start at or before it (a forward fill).
-    Both steps are the bucketed ordered operators above and the final count is a
+    Both steps scan even ranges of the sorted events and the final count is a
     grouped aggregate, so a key holding a third of all events is split across tasks
     (unlike a plain session-window aggregate, which sorts each key in one task).
     """
     order = [ts, tiebreak]
-    bucket = time_bucket(F.col(ts), bucket_seconds)
-    prev = previous_in_key(df.select(key, ts, tiebreak), key, order, [ts], bucket, prefix="_prev_")
+    prev = _previous_in_key(in_ranges(df.select(key, ts, tiebreak), key, order), key, order, [ts], prefix="_prev_")
     starts = prev.withColumn("_start", F.when(
         F.col(f"_prev_{ts}").isNull()
         | (F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col(f"_prev_{ts}").cast("timestamp"))
            > gap_seconds * 1_000_000), F.col(ts))).drop(f"_prev_{ts}", "is_first")
-    filled = _fill_one_way(starts, key, "_start", order, bucket, True, "session_start")
+    filled = _fill_one_way(starts, key, "_start", order, True, "session_start")
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
     return filled.groupBy(key, "session_start").agg(
         (F.max(ts) + gap).alias("session_end"), F.count(F.lit(1)).alias("num_events"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakegate.functions.json import compact_json, top_level_field_text
+from lakegate.functions.json import compact_json, field_text
 from lakegate.functions.keys import sha256_key
 from lakegate.operators.relational import copy_numbers
 from lakegate.sources import sinks
@@ -70,12 +70,12 @@ def _field(variant: Column, path: str, dtype: str) -> Column:
 def one_json_value(text: Column) -> Column:
     """The only JSON value in a text; null if the text goes on behind it.
 
-    The parser itself stops after the first value, so we let it read a list that ends with the text's length.
+    The parser itself stops after the first value, so we let it read a list that ends with the text's hash.  A text can
+    close that list early, but it can't hold its own hash.
     """
-    size = F.length(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]")))
-    alone = (F.try_variant_get(wrapped, "$[1]", "int") == size) & F.variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(alone, F.variant_get(wrapped, "$[0]", "variant"))
+    mark = F.md5(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == mark, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 @dataclass(frozen=True)
@@ -168,10 +168,7 @@ def route_messages(raw: DataFrame, specs=SPECS) -> DataFrame:
         & payload_v.isNotNull()
         & ~F.is_variant_null(payload_v)
     )
-    payload_text = F.coalesce(
-        top_level_field_text(F.col("_compact"), "payload"),
-        F.get_json_object(F.col("_compact"), "$.payload"),
-    )
+    payload_text = field_text(F.col("_compact"), "payload")
     parsed = parsed.select(
         "*",
         is_object.alias("_is_object"),
@@ -291,13 +288,17 @@ def lake_folder(stage: Column, failed_at_ms: Column) -> Column:
     return F.concat(F.lit("error_stage="), stage_text, F.lit("/failed_hour="), hour)
 
 
+def payload_path(lake: str = DEFAULT_LAKE_PREFIX) -> Column:
+    """Names a dead letter in the error lake by its folders and id. The lake's documents carry it too."""
+    return F.concat(F.lit(lake.rstrip("/") + "/"), lake_folder(F.col("error_stage"), F.col("failed_at")), F.lit("/"), F.col("dlq_id"), F.lit(".json"))
+
+
 def retry_control_rows(dead: DataFrame, lake_prefix: str = DEFAULT_LAKE_PREFIX) -> DataFrame:
     """Control rows for new dead letters: no reason or payload, plus the payload's lake path."""
     return dead.select(
         "dlq_id", "source_topic", "record_type", "error_stage", "error_type", "error_classification", "status",
         "retry_count", "max_retries", "next_retry_at", "failed_at", "last_retried_at",
-        F.concat(F.lit(lake_prefix.rstrip("/") + "/"), lake_folder(F.col("error_stage"), F.col("failed_at")),
-                 F.lit("/"), F.col("dlq_id"), F.lit(".json")).alias("payload_path"),
+        payload_path(lake_prefix).alias("payload_path"),
         "idempotency_key",
         F.lit(None).cast("timestamp").alias("failed_at_ts"),
     )
@@ -406,14 +407,21 @@ def processed_messages(routed: DataFrame, specs=SPECS) -> DataFrame:
         F.col("entity").alias("key"), F.col("payload_json").alias("value"))
 
 
-def write_error_lake(dead: DataFrame, path: str) -> None:
-    """Whole dead letters as JSON documents under ``error_stage=<stage>/failed_hour=<hour>``."""
-    docs = dead.withColumnRenamed("error_stage", "stage").withColumns({
+LAKE_FOLDERS = ["error_stage", "failed_hour"]
+
+
+def lake_documents(dead: DataFrame, lake_prefix: str = DEFAULT_LAKE_PREFIX) -> DataFrame:
+    """Whole dead letters with their path and the values of their folders; ``stage`` keeps the stage as it was."""
+    return dead.withColumn("payload_path", payload_path(lake_prefix)).withColumnRenamed("error_stage", "stage").withColumns({
         "error_stage": F.coalesce(F.lower("stage"), F.lit("unknown")),
         "failed_hour": F.date_format(F.timestamp_millis("failed_at"), "yyyy-MM-dd--HH"),
     })
-    (sinks.rebalance(docs, ["error_stage", "failed_hour"]).write.mode("append")
-     .option("ignoreNullFields", "false").partitionBy("error_stage", "failed_hour").json(path))
+
+
+def write_error_lake(dead: DataFrame, path: str, lake_prefix: str = DEFAULT_LAKE_PREFIX) -> None:
+    """Whole dead letters as JSON documents under ``error_stage=<stage>/failed_hour=<hour>``."""
+    (sinks.rebalance(lake_documents(dead, lake_prefix), LAKE_FOLDERS).write.mode("append")
+     .option("ignoreNullFields", "false").partitionBy(*LAKE_FOLDERS).json(path))
 
 
 def publish_processed_json(spark: SparkSession, root: str) -> DataFrame:

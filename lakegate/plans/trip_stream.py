@@ -1,10 +1,8 @@
-"""The green-trip message stream: decoding, event-time windows and stream health.
+"""The green-trip message stream: decoding, windows and reports over the whole stream.
 
 ``decode_trip_messages`` is a pure column projection, so the same function serves the
-batch jobs here and the Structured Streaming jobs in ``lakegate.streaming``.  The batch
-forms below count closed windows the way the streaming jobs do: a row is left out only
-when its window had already closed before it arrived (its window end is at or before
-the largest earlier pickup time minus the 5-second watermark delay).
+batch reports here and the Structured Streaming jobs in ``lakegate.streaming.trip_windows``,
+which store windows as they close.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from lakegate.plans.taxi import safe_int
 from lakegate.sources.tables import read_table
 
 WATERMARK_DELAY = "5 seconds"
-WATERMARK_SECONDS = 5
 TUMBLE = "5 minutes"
 TIP_WINDOW = "1 hour"
 SESSION_GAP = "5 minutes"
@@ -61,16 +58,6 @@ def decoded(spark: SparkSession, root: str) -> DataFrame:
     return decode_trip_messages(read_table(spark, root, "trip_messages"))
 
 
-def with_lateness(d: DataFrame) -> DataFrame:
-    """Add ``_max_before`` (largest earlier pickup) for the lateness rule."""
-    return rel.running_max_before(d, "offset", "pickup_ts", "_max_before")
-
-
-def _closed_before_arrival(end: Column) -> Column:
-    limit = F.col("_max_before") - F.expr(f"INTERVAL {WATERMARK_SECONDS} SECONDS")
-    return F.col("_max_before").isNotNull() & (end <= limit)
-
-
 def tumbling_counts(rows: DataFrame, size: str = TUMBLE) -> DataFrame:
     w = F.window("pickup_ts", size)
     return rows.groupBy("PULocationID", w.alias("w")).agg(F.count(F.lit(1)).alias("num_trips")).select(
@@ -101,11 +88,6 @@ def _timed(spark, root):
     return decoded(spark, root).filter(F.col("pickup_ts").isNotNull())
 
 
-def _window_end(size_seconds: int) -> Column:
-    start = F.floor(F.unix_seconds(F.col("pickup_ts")) / size_seconds) * size_seconds
-    return F.timestamp_seconds(start + size_seconds)
-
-
 # Registered queries -------------------------------------------------------------
 
 def trip_stream_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -113,32 +95,6 @@ def trip_stream_decode(spark: SparkSession, root: str) -> DataFrame:
     return decoded(spark, root)
 
 
-def pickup_tumbling_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Trips per pickup location in 5-minute windows, as appended when windows close."""
-    rows = with_lateness(_timed(spark, root))
-    kept = rows.filter(~_closed_before_arrival(_window_end(300)))
-    return tumbling_counts(kept)
-
-
-def hourly_tip_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Total tips in 1-hour windows over all locations."""
-    rows = with_lateness(_timed(spark, root))
-    kept = rows.filter(~_closed_before_arrival(_window_end(3600)))
-    return tumbling_tips(kept)
-
-
-def pickup_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Trip sessions per pickup location (gap 5 minutes)."""
-    rows = with_lateness(_timed(spark, root))
-    kept = rows.filter(~_closed_before_arrival(F.col("pickup_ts") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")))
-    return sessions_skew_safe(kept)
-
-
-def long_trip_running_count(spark: SparkSession, root: str) -> DataFrame:
-    """Trips longer than 5 miles over the whole stream."""
-    return decoded(spark, root).agg(F.count_if(F.col("trip_distance") > LONG_TRIP_MILES).alias("long_trips"))
-
-
 def busiest_window(spark: SparkSession, root: str) -> DataFrame:
     """The 5-minute window and pickup location with the most trips."""
     counts = tumbling_counts(_timed(spark, root))
@@ -163,22 +119,6 @@ def best_tip_hour(spark: SparkSession, root: str) -> DataFrame:
     return best.select(F.col("b.window_start").alias("window_start"), (-F.col("b.n")).alias("total_tip"))
 
 
-def trip_stream_health(spark: SparkSession, root: str) -> DataFrame:
-    """Messages, malformed, null pickups, repeats and late drops of the trip stream."""
-    raw = read_table(spark, root, "trip_messages")
-    d = decode_trip_messages(raw, keep_invalid=True)
-    counts = d.agg(F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("_ok")).alias("malformed"),
-                   F.count_if(F.col("_ok") & F.col("pickup_ts").isNull()).alias("null_pickup"))
-    per_offset = raw.groupBy("value", "offset").agg(F.count(F.lit(1)).alias("_n"))
-    per_value = per_offset.groupBy("value").agg(F.sum("_n").alias("_all"), F.min_by("_n", "offset").alias("_first"))
-    repeated = per_value.filter(F.col("value").isNotNull()).agg(
-        F.coalesce(F.sum(F.col("_all") - F.col("_first")), F.lit(0)).cast("bigint").alias("repeated"))
-    late = with_lateness(d.filter(F.col("_ok") & F.col("pickup_ts").isNotNull())).agg(
-        F.count_if(_closed_before_arrival(_window_end(300))).alias("late_dropped"))
-    return counts.select("messages", "malformed", "null_pickup", repeated.scalar().alias("repeated"),
-                         late.scalar().alias("late_dropped"))
-
-
 def trip_messages_from(green: DataFrame) -> DataFrame:
     """8-field JSON messages for the trip stream, nulls written as null."""
     fmt = TIME_FORMAT

@@ -18,8 +18,6 @@ from lakegate.plans.taxi import in_period, safe_int
 from lakegate.session import cut_lineage
 from lakegate.sources.tables import read_table
 
-# Bucket width used to split a hot symbol's ordered quotes into window pieces.
-QUOTE_BUCKET_SECONDS = 3600
 # Keywords counted in earthquake place names.
 PLACE_KEYWORDS = ["km", "N of", "S of", "Ka"]
 # Service zones that mark airports.
@@ -139,8 +137,7 @@ def fill_price_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Forward and backward fill of quote prices per symbol in broker order."""
     # The ordered operator reads its input several times; materialise the gate output once.
     f = cut_lineage(_finance(spark, root).select("topic", "partition", "offset", "symbol", "price", "broker_ts"))
-    filled = rel.fill_directional(f, "symbol", "price", ["broker_ts", "partition", "offset"],
-                                  rel.time_bucket(F.col("broker_ts"), QUOTE_BUCKET_SECONDS))
+    filled = rel.fill_directional(f, "symbol", "price", ["broker_ts", "partition", "offset"])
     return filled.select("topic", "partition", "offset", "symbol", "price_ffill", "price_bfill")
 
 
@@ -148,8 +145,7 @@ def quote_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Quotes whose price differs from the previous quote of the same symbol."""
     f = cut_lineage(_finance(spark, root).select("topic", "partition", "offset", "symbol", "price", "timestamp",
                                                  "broker_ts"))
-    kept = rel.changes_only(f, "symbol", "price", ["broker_ts", "partition", "offset"],
-                            rel.time_bucket(F.col("broker_ts"), QUOTE_BUCKET_SECONDS))
+    kept = rel.changes_only(f, "symbol", "price", ["broker_ts", "partition", "offset"])
     return kept.select("topic", "partition", "offset", "symbol", "price", "timestamp")
 
 

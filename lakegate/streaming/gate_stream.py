@@ -1,138 +1,155 @@
 """The event quality gate as one restartable Structured Streaming job.
 
-Two chained queries, each with its own checkpoint:
-
-1. ``route``: every micro-batch is parsed once (persisted), then written to the
-   processed topics (all valid records, before deduplication), the dead-letter topic,
-   the error lake and the retry-control table, and the valid records to an internal
-   table.  Within a batch each idempotency key keeps its earliest copy.  Writes that
-   must not double on a replayed batch go to ``batch_id=<n>`` partitions with dynamic
-   overwrite, so a retried batch replaces its own output.
-2. ``store``: reads the valid table as a stream, drops keys already kept within the
-   deduplication delay (``dropDuplicatesWithinWatermark`` on broker time), and appends
-   typed tables per record type and the JSON-lines archive.
+Every micro-batch is parsed once and then written to all outputs: the processed topics (valid records, repeats included),
+the dead-letter topic, the error lake, the retry-control table, a typed table for each record type and the JSON-lines
+archive.  All of them keep a folder for each batch (``lakegate.streaming.batches``), so a batch that runs again after a
+crash replaces what it wrote and doubles nothing.
+
+A valid record is kept if no copy of it was kept within the last two days of broker time.  The kept keys are a table of
+their own, split by batch and broker day: a batch reads the days around its own messages, and never its own rows.  So
+nothing depends on a watermark, and a record that arrives days late is stored like any other.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegate.plans import events, gate
+from lakegate.session import work_path
+from lakegate.sources.streams import GATE_TOPIC_PATTERN
 from lakegate.sources.tables import ensure_parallelism
+from lakegate.streaming.batches import landed_stream, put_batch, read_batches, run_batches
 
-DEDUPE_DELAY = "24 hours"
-VALID_SCHEMA = ("record_type string, idempotency_key string, topic string, partition int, offset bigint, "
-                "timestamp timestamp, entity string, _event_seconds bigint, payload_json string, batch_id bigint")
+#: A copy this close to a kept one is dropped.
+REMEMBER_HOURS = 48
+KEY = ["record_type", "idempotency_key"]
+KEY_SCHEMA = "record_type string, idempotency_key string, kept_at timestamp, broker_day date"
 
 
 @dataclass(frozen=True)
 class GateOutputs:
-    root: str
-
-    @property
-    def processed(self):
-        return f"{self.root}/processed_topics"
-
-    @property
-    def dead_topic(self):
-        return f"{self.root}/dead_letter_topic"
+    """Where the job stores its results, below one folder."""
 
-    @property
-    def error_lake(self):
-        return f"{self.root}/error_lake"
-
-    @property
-    def retry_control(self):
-        return f"{self.root}/retry_control"
-
-    @property
-    def valid(self):
-        return f"{self.root}/valid_records"
+    root: str
 
-    @property
-    def events(self):
-        return f"{self.root}/typed_events"
+    def __getattr__(self, name: str) -> str:
+        if name not in ("processed", "dead_topic", "error_lake", "retry_control", "kept_keys", "typed", "archive"):
+            raise AttributeError(name)
+        return f"{self.root}/{name}"
 
-    @property
-    def archive(self):
-        return f"{self.root}/archive"
 
+def _seconds(ts: Column) -> Column:
+    return F.unix_micros(ts) / 1_000_000
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").format(fmt).save(path))
 
+def _known_keys(spark: SparkSession, path: str, batch_id: int, candidates: DataFrame) -> DataFrame | None:
+    """Keys that earlier batches kept in the broker days around the candidates' own."""
+    if batch_id == 0:
+        return None
+    days = candidates.agg(F.min("timestamp").alias("low"), F.max("timestamp").alias("high")).first()
+    if days.low is None:
+        return None
+    reach = F.expr(f"INTERVAL {REMEMBER_HOURS} HOURS")
+    near = F.col("broker_day").between(F.to_date(F.lit(days.low) - reach), F.to_date(F.lit(days.high) + reach))
+    return read_batches(spark, path, KEY_SCHEMA).where((F.col("batch_id") < batch_id) & near)
 
-def valid_records(routed: DataFrame) -> DataFrame:
-    """Valid records of all types with keys, broker time and typed payload JSON."""
-    return gate.valid_rows(routed)
 
+def first_copies(valid: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The valid records to keep: no copy was kept up to REMEMBER_HOURS before, or after where messages arrive late.
 
-def earliest_per_key(valid: DataFrame) -> DataFrame:
-    cols = valid.columns
+    Only a key's first copy of each hour can be one of them, so a key that repeats without end leaves each task as a
+    few rows.  Those are walked in order of broker time.
+    """
     order = F.struct("timestamp", "partition", "offset", "topic")
-    kept = valid.groupBy("record_type", "idempotency_key").agg(F.min_by(F.struct(*cols), order).alias("k"))
-    return kept.select("k.*")
-
-
-def start_route(messages: DataFrame, out: GateOutputs, checkpoint: str, available_now: bool = True
-                ) -> StreamingQuery:
-    def route(batch: DataFrame, batch_id: int) -> None:
-        routed = gate.route_messages(ensure_parallelism(batch)).persist()
-        now_ms = batch.sparkSession.range(1).select(F.unix_millis(F.current_timestamp())).first()[0]
-        _write_batch(gate.processed_messages(routed), out.processed, batch_id, "json")
-        dead = gate.dead_letters(routed, now_ms).persist()
-        _write_batch(dead.select(F.lit("dead_letters").alias("topic"), F.col("dlq_id").alias("key"),
-                                 F.to_json(F.struct(*dead.columns), {"ignoreNullFields": "false"}).alias("value")),
-                     out.dead_topic, batch_id, "json")
-        _write_batch(gate.retry_control_rows(dead, out.error_lake), out.retry_control, batch_id)
-        gate.write_error_lake(dead, out.error_lake)
-        _write_batch(earliest_per_key(valid_records(routed)), out.valid, batch_id)
-        dead.unpersist()
-        routed.unpersist()
-
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def start_store(spark: SparkSession, out: GateOutputs, checkpoint: str, delay: str = DEDUPE_DELAY,
-                available_now: bool = True) -> StreamingQuery:
-    # One file per micro-batch keeps the route batches in order, so the earliest copy of a
-    # key is the one kept (each route batch already holds one row per key, so the order of
-    # files inside one route batch does not matter).
-    valid = spark.readStream.schema(VALID_SCHEMA).option("maxFilesPerTrigger", 1).parquet(out.valid)
-    kept = valid.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["record_type", "idempotency_key"])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        _write_batch(b.drop("batch_id"), out.events, batch_id)
-        lines = events.archive_lines(b)
-        (lines.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("source_type", "batch_id").text(out.archive))
-        b.unpersist()
-
-    writer = kept.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def run_gate(spark: SparkSession, messages: DataFrame, out_root: str, checkpoint_root: str) -> GateOutputs:
-    """Run both queries until the available input is processed (``availableNow``)."""
-    out = GateOutputs(out_root)
-    q1 = start_route(messages, out, f"{checkpoint_root}/route")
-    q1.awaitTermination()
-    q2 = start_store(spark, out, f"{checkpoint_root}/store")
-    q2.awaitTermination()
-    return out
+    hourly = valid.groupBy(*KEY, F.date_trunc("hour", "timestamp").alias("hour")).agg(F.min_by(F.struct(*valid.columns), order).alias("copy"))
+    by_key = hourly.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct(F.col("copy.timestamp").alias("at"), "copy"))).alias("copies"))
+    if known is None:
+        by_key = by_key.withColumn("kept", F.array().cast("array<timestamp>"))
+    else:
+        seen = known.groupBy(*KEY).agg(F.collect_list("kept_at").alias("kept"))
+        by_key = by_key.join(seen, KEY, "left").withColumn("kept", F.coalesce("kept", F.array().cast("array<timestamp>")))
+    close = lambda a, b: F.abs(_seconds(a) - _seconds(b)) <= REMEMBER_HOURS * 3600
+    times = F.aggregate(F.transform("copies", lambda c: c["at"]), F.col("kept"),
+                        lambda kept, at: F.when(F.exists(kept, lambda k: close(k, at)), kept).otherwise(F.concat(kept, F.array(at))))
+    new = by_key.select("copies", F.slice(times, F.size("kept") + 1, F.size(times)).alias("new"))
+    chosen = F.filter("copies", lambda c: F.array_contains(F.col("new"), c["at"]))
+    # Two hours' first copies never share a time, so a time names one copy.
+    return new.select(F.explode(chosen).alias("c")).select("c.copy.*")
+
+
+def typed_rows(kept: DataFrame, spec: gate.RecordSpec) -> DataFrame:
+    """Kept records of one type as a typed table."""
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in spec.fields)
+    rows = kept.where(F.col("record_type") == spec.record_type)
+    return rows.select(*gate.MESSAGE_KEY, F.col("timestamp").alias("broker_ts"), "idempotency_key", F.from_json("payload_json", schema).alias("record"))
+
+
+def start_gate(messages: DataFrame, out: GateOutputs, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run the gate on a stream of broker messages."""
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = batch.select(F.unix_millis("seen_at").alias("ms")).first()
+        now = first.ms if first else 0  # a batch without messages still stores its empty results
+        routed = gate.route_messages(ensure_parallelism(batch.drop("seen_at"))).persist()
+        put_batch(gate.processed_messages(routed), out.processed, batch_id, ["topic"], "json")
+        dead = gate.dead_letters(routed, now).persist()
+        letter = F.to_json(F.struct(*dead.columns), {"ignoreNullFields": "false"})
+        put_batch(dead.select(F.col("dlq_id").alias("key"), letter.alias("value")), out.dead_topic, batch_id, fmt="json")
+        put_batch(gate.lake_documents(dead, out.error_lake), out.error_lake, batch_id, gate.LAKE_FOLDERS, "json")
+        put_batch(gate.retry_control_rows(dead, out.error_lake), out.retry_control, batch_id)
+        valid = gate.valid_rows(routed)
+        kept = first_copies(valid, _known_keys(spark, out.kept_keys, batch_id, valid)).persist()
+        put_batch(kept.select(*KEY, F.col("timestamp").alias("kept_at"), F.to_date("timestamp").alias("broker_day")), out.kept_keys, batch_id, ["broker_day"])
+        for spec in gate.SPECS:
+            put_batch(typed_rows(kept, spec).select("*", "record.*").drop("record"), f"{out.typed}/{spec.record_type}", batch_id)
+        put_batch(events.archive_lines(kept), out.archive, batch_id, ["source_type"], "text")
+        for frame in (kept, dead, routed):
+            frame.unpersist()
+
+    # Spark records each batch's time with its offsets, so a repeated batch sees the same one.
+    return run_batches(messages.withColumn("seen_at", F.current_timestamp()), work, checkpoint, available_now)
 
 
 def stored_events(spark: SparkSession, out: GateOutputs) -> DataFrame:
-    """The deduplicated valid records as stored, in the layout of the batch deduplication."""
-    e = spark.read.parquet(out.events)
-    return e.select("record_type", "idempotency_key", "topic", "partition", "offset", "entity",
-                    F.timestamp_seconds("_event_seconds").alias("event_time"), "payload_json")
+    """The typed tables in the layout of the batch deduplication."""
+    found = None
+    for spec in gate.SPECS:
+        fields = ", ".join(f"`{name}` {kind}" for name, kind in spec.fields)
+        # ``timestamp`` is the record's own time; the broker's is ``broker_ts``.
+        rows = read_batches(spark, f"{out.typed}/{spec.record_type}",
+                            f"topic string, partition int, offset bigint, broker_ts timestamp, idempotency_key string, {fields}")
+        record = F.to_json(F.struct(*[name for name, _ in spec.fields]), {"ignoreNullFields": "false"})
+        part = rows.select(F.lit(spec.record_type).alias("record_type"), "idempotency_key", *gate.MESSAGE_KEY,
+                           F.col(spec.entity_field).alias("entity"), F.timestamp_seconds("timestamp").alias("event_time"), record.alias("payload_json"))
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def _gate_messages(spark: SparkSession, root: str) -> DataFrame:
+    return landed_stream(spark, root, "feed_messages").where(F.col("topic").rlike(f"^{GATE_TOPIC_PATTERN}$"))
+
+
+def event_gate_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run the streaming gate over all landed feed messages and read its typed tables back.
+
+    With the same ``folder`` a later run continues where the last one stopped.
+    """
+    folder = folder or work_path(spark, "gate_stream")
+    out = GateOutputs(f"{folder}/out")
+    start_gate(_gate_messages(spark, root), out, f"{folder}/checkpoint").awaitTermination()
+    return stored_events(spark, out)
+
+
+def gate_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per second through the streaming gate with all its outputs, one row for each micro-batch."""
+    folder = work_path(spark, "gate_throughput")
+    query = start_gate(_gate_messages(spark, root), GateOutputs(f"{folder}/out"), f"{folder}/checkpoint")
+    query.awaitTermination()
+    slots = spark.sparkContext.defaultParallelism
+    rows = [(p.batchId, slots, p.numInputRows, p.batchDuration / 1000, p.numInputRows * 1000 / max(1, p.batchDuration)) for p in query.recentProgress if p.numInputRows]
+    return spark.createDataFrame(rows, "batch_id bigint, task_slots int, messages bigint, seconds double, messages_per_second double")

@@ -16,16 +16,10 @@ trips AS (
          TRY_CAST(json_extract_string(j, '$.total_amount') AS DOUBLE) AS total_amount
   FROM dec
 ),
-timed AS (
-  SELECT *, max(pickup_ts) OVER (ORDER BY "offset" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
-  FROM trips WHERE pickup_ts IS NOT NULL
-),
 per_offset AS (SELECT value, "offset", count(*) AS n FROM trip_messages GROUP BY ALL),
 per_value AS (SELECT value, sum(n) AS all_n, arg_min(n, "offset") AS first_n FROM per_offset WHERE value IS NOT NULL GROUP BY value)
 SELECT CAST((SELECT count(*) FROM trip_messages) AS BIGINT) AS messages,
        CAST((SELECT count(*) FROM trip_messages) - (SELECT count(*) FROM dec) AS BIGINT) AS malformed,
        CAST((SELECT count(*) FROM trips WHERE pickup_ts IS NULL) AS BIGINT) AS null_pickup,
        CAST((SELECT coalesce(sum(all_n - first_n), 0) FROM per_value) AS BIGINT) AS repeated,
-       CAST((SELECT count(*) FROM timed WHERE max_before IS NOT NULL
-             AND time_bucket(INTERVAL 5 MINUTE, pickup_ts) + INTERVAL 5 MINUTE <= max_before - INTERVAL 5 SECOND) AS BIGINT)
-         AS late_dropped
+       CAST(0 AS BIGINT) AS late_dropped

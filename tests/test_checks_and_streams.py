@@ -76,14 +76,6 @@ def test_sessions_merge_at_exactly_the_gap(spark):
     assert s[0].session_end == dt.datetime(2025, 10, 1, 10, 10, 0)
 
 
-def test_late_rows_only_dropped_after_their_window_closed(spark):
-    msgs = trip_msgs(spark, [trip("2025-10-01 10:00:00"), trip("2025-10-01 10:20:00"), trip("2025-10-01 10:04:00"),
-                             trip("2025-10-01 10:19:58")])
-    rows = trip_stream.with_lateness(trip_stream.decode_trip_messages(msgs))
-    late = rows.filter(trip_stream._closed_before_arrival(trip_stream._window_end(300)))
-    assert [r.offset for r in late.collect()] == [2]
-
-
 def test_published_messages_decode_back(spark, odd):
     green = taxi.read_table(spark, odd, "green_trips")
     msgs = trip_stream.trip_messages_from(green).select(

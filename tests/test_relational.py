@@ -35,7 +35,7 @@ def brute_prev(pdf):
 
 def test_changes_only_matches_brute_force(spark):
     df = quotes(spark)
-    got = rel.changes_only(df, "symbol", "price", ["ts", "partition", "offset"], rel.time_bucket(F.col("ts"), 3600))
+    got = rel.changes_only(df, "symbol", "price", ["ts", "partition", "offset"])
     kept = sorted(r.offset for r in got.collect())
     pdf = df.toPandas()
     prev = brute_prev(pdf)
@@ -51,13 +51,13 @@ def test_changes_only_matches_brute_force(spark):
 def test_prices_1_1_2_1_give_1_2_1(spark):
     rows = [("S", dt.datetime(2025, 1, 1, 0, i), 0, i, p) for i, p in enumerate([1.0, 1.0, 2.0, 1.0])]
     df = spark.createDataFrame(rows, "symbol string, ts timestamp, partition int, offset bigint, price double")
-    got = rel.changes_only(df, "symbol", "price", ["ts", "partition", "offset"], rel.time_bucket(F.col("ts"), 60))
+    got = rel.changes_only(df, "symbol", "price", ["ts", "partition", "offset"])
     assert [r.price for r in got.orderBy("offset").collect()] == [1.0, 2.0, 1.0]
 
 
 def test_fill_directional_matches_pandas(spark):
     df = quotes(spark, seed=11)
-    got = rel.fill_directional(df, "symbol", "price", ["ts", "partition", "offset"], rel.time_bucket(F.col("ts"), 7200))
+    got = rel.fill_directional(df, "symbol", "price", ["ts", "partition", "offset"])
     res = {r.offset: (r.price_ffill, r.price_bfill) for r in got.collect()}
     pdf = df.toPandas().sort_values(["ts", "partition", "offset"])
     pdf["key"] = pdf["symbol"].fillna("<null>")
@@ -72,7 +72,7 @@ def test_fill_directional_matches_pandas(spark):
 def test_backward_fill_example(spark):
     rows = [("S", dt.datetime(2025, 1, 1, 0, i), 0, i, p) for i, p in enumerate([10.0, None, None, 25.0, None])]
     df = spark.createDataFrame(rows, "symbol string, ts timestamp, partition int, offset bigint, price double")
-    got = rel.fill_directional(df, "symbol", "price", ["ts", "partition", "offset"], rel.time_bucket(F.col("ts"), 120))
+    got = rel.fill_directional(df, "symbol", "price", ["ts", "partition", "offset"])
     assert [r.price_bfill for r in got.orderBy("offset").collect()] == [10.0, 25.0, 25.0, 25.0, None]
     assert [r.price_ffill for r in got.orderBy("offset").collect()] == [10.0, 10.0, 10.0, 25.0, 25.0]
 
@@ -114,15 +114,18 @@ def test_first_per_key_null_scores_lose(spark):
     assert got == {"z": (2.0, 0), None: (None, 5)}
 
 
-def test_running_max_before_matches_brute_force(spark):
-    rnd = random.Random(9)
-    rows = [(i, rnd.choice([None, rnd.randint(0, 1000)])) for i in range(500)]
-    rows += [(10, 5000)]  # a copy sharing an offset
-    df = spark.createDataFrame(rows, "offset bigint, v int")
-    got = rel.running_max_before(df, "offset", "v", "m", bucket_size=37).collect()
-    for r in got:
-        earlier = [v for o, v in rows if o < r.offset and v is not None]
-        assert r.m == (max(earlier) if earlier else None)
+def test_one_key_within_an_hour_is_scanned_by_several_tasks(spark):
+    """Made-up prices of one symbol: a change every third quote, and gaps between."""
+    df = spark.range(40_000).selectExpr(
+        "'HOT' symbol", "timestamp_seconds(1759276800) + make_dt_interval(0, 0, 0, id * 0.05) ts", "0 partition", "id offset",
+        "if(id % 3 = 0, cast(id as double), null) price")
+    order = ["ts", "partition", "offset"]
+    cut = rel.in_ranges(df, "symbol", order).groupBy("_bucket").count().collect()
+    assert len(cut) >= 4 and max(r["count"] for r in cut) < 20_000
+    filled = rel.fill_directional(df, "symbol", "price", order)
+    assert filled.where("price_ffill != offset - offset % 3 or price_ffill is null").count() == 0
+    assert filled.where("not price_bfill <=> if(offset > 39999, null, cast(ceil(offset / 3) * 3 as double))").count() == 0
+    assert rel.changes_only(df, "symbol", "price", order).where("offset % 3 = 2").count() == 0
 
 
 def test_list_agg_capped_and_profiles(spark):
