@@ -11,6 +11,7 @@ import codecs
 import hashlib
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -134,11 +135,18 @@ class WordTransducer:
         return ids.astype(np.uint32), sizes
 
 
+#: Unicode grows, and Python and the tokenizers library can know different versions of it. They agree on Latin letters and
+#: common punctuation; texts with other characters are normalised and split by the library.
+_RARE = re.compile("[^\\x00-\u024f\u2010-\u2027\u2030-\u203a\u20ac]")
+
+
 class TextCoder:
     """Encodes and decodes as a tokenizer file says that lower-cases, splits by a pattern and has word ends."""
 
     def __init__(self, tokenizer_json: str) -> None:
         import regex
+        from tokenizers import Regex, Tokenizer
+        from tokenizers.pre_tokenizers import Split
 
         parts = json.loads(tokenizer_json)
         model, kinds = parts["model"], [n["type"] for n in parts["normalizer"]["normalizers"]]
@@ -149,6 +157,8 @@ class TextCoder:
         self.special = {x["content"]: x["id"] for x in parts["added_tokens"]}
         self._apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._split = regex.compile(split["pattern"]["Regex"])
+        self._library = Tokenizer.from_str(tokenizer_json).normalizer
+        self._library_split = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
         self.tokens = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self._known = PieceCache(self._encode_words, limit=400_000)
 
@@ -168,9 +178,9 @@ class TextCoder:
 
     def _plain_words(self, text: str) -> list[str]:
         if not text.isascii():
+            if _RARE.search(text):
+                return [w for w, _ in self._library_split.pre_tokenize_str(self._library.normalize_str(text))]
             text = unicodedata.normalize("NFC", text)
-            if "Σ" in text:
-                return self._split.findall("".join(c.lower() for c in text))
         return self._split.findall(text.lower())
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,7 @@ def features(column: pa.Array) -> np.ndarray:
     count = words.counts.astype(float)
     some = np.maximum(count, 1)
     total = lambda x: np.diff(np.concatenate([[0.0], np.cumsum(x, dtype=float)])[words.bounds])
-    size = np.minimum(words.ends - words.starts, 40).astype(float)
+    size = np.log2(words.ends - words.starts + 1.0)
     mean = total(size) / some
     spread = np.sqrt(np.maximum(total(size**2) / some - mean**2, 0))
     out = [np.log1p(count), mean, spread]
@@ -54,7 +54,7 @@ def features(column: pa.Array) -> np.ndarray:
     pairs[1:] = (words.names[1:] == words.names[:-1]) & (text[1:] == text[:-1])
     triples = windows(words.names, 3)
     inside = text[:len(triples)] == text[2:] if len(triples) else np.zeros(0, dtype=bool)
-    out += [total(size <= 3) / some, np.log(np.maximum(distinct(words.names, text), 1)) / np.log(np.maximum(count, 2)), np.sqrt(total(pairs) / some),
+    out += [total(size <= 2) / some, np.log(np.maximum(distinct(words.names, text), 1)) / np.log(np.maximum(count, 2)), np.sqrt(total(pairs) / some),
             np.sqrt(1 - distinct(triples[inside], text[:len(triples)][inside]) / np.maximum(count - 2, 1)) * (count > 2)]
     return np.where(count[:, None] > 0, np.stack(out, axis=1), 0.0)
 
@@ -148,12 +148,22 @@ def quality_scores(spark, root: str) -> DataFrame:
     return score(measured, model).select("doc_id", (~_in_training()).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def _sift(model: Discriminant | None, text_at: int, least: float):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 500):
+                part = batch.slice(a, 500)
+                scores = model.score(features(part.column(text_at))) if model else np.ones(part.num_rows)
+                yield part.filter(pa.array(scores >= least))
+    return work
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """Documents that score at least ``least``, with a model fitted on the labels ``doc_id`` and ``quality``.
 
-    The texts are measured twice, for the fit and for the scores, so they never move between machines.
+    The texts are measured twice, for the fit and for the scores, so they never move between machines.  All columns stay
+    as they are, whatever their names.
     """
     known = labels.where("quality is not null").select("doc_id", F.col("quality").alias("label"))
     model = fit(text_features(docs, keep=["doc_id"]).join(known, "doc_id"))
-    scored = score(text_features(docs, keep=docs.columns), model)
-    return scored.where(F.col("score") >= least).select(*docs.columns)
+    return docs.mapInArrow(_sift(model, docs.columns.index("text"), least), docs.schema)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from lakegate.llm.bpe import TextCoder, encode_texts, tokenizer_content
@@ -33,6 +34,15 @@ def test_same_ids_and_text_as_the_library(spark, library):
         assert coder.decode(row.ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_the_library_does(library):
+    coder = TextCoder(tokenizer_content())
+    texts = [f"a{chr(c)}a {chr(c)}1{chr(c)}.{chr(c)} {chr(c)}{chr(c)}" for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    for i in range(0, len(texts), 20_000):
+        part = texts[i:i + 20_000]
+        ids, sizes = coder(part)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [e.ids for e in library.encode_batch_fast(part, add_special_tokens=False)]
+
+
 def test_long_words_stream_with_the_computed_lookahead(library):
     coder, rng = TextCoder(tokenizer_content()), random.Random(5)
     assert coder.words.lookahead < 400
