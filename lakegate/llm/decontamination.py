@@ -149,13 +149,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, drop_share: float = 0.5, size: int = 10) -> DataFrame:
     """Cuts benchmark passages out of ``text`` and drops documents that mostly consist of them.
 
-    A document goes if at least ``drop_share`` of its words are hit.  What stands around a passage stays as it is.
+    A document goes if at least ``drop_share`` of its words are hit.  What stands around a passage stays as it is.  All
+    other columns stay, whatever their names.
     """
-    found = find_benchmark(docs, benchmark, size=size)
+    own = docs.select(*[F.col(f"`{c}`").alias("text" if c == "text" else f"own{i}") for i, c in enumerate(docs.columns)])
+    found = find_benchmark(own, benchmark, size=size)
     hit = F.aggregate("hits", F.lit(0), lambda n, r: n + r["last"] - r["first"])
-    kept = found.where((F.size("hits") == 0) | (hit < drop_share * F.col("n_words"))).select(*docs.columns, F.col("hits").alias("__hits"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return kept.mapInArrow(_cut, kinds)
+    kept = found.where((F.size("hits") == 0) | (hit < drop_share * F.col("n_words"))).select(*own.columns, F.col("hits").alias("__hits"))
+    return kept.mapInArrow(_cut, own.schema).toDF(*docs.columns)
 
 
 def benchmark_overlap(spark, root: str) -> DataFrame:

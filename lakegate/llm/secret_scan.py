@@ -1,8 +1,8 @@
 """Finds credentials in texts and tells live-looking ones from widely copied examples.
 
 Everything runs as built-in Spark functions.  Patterns find candidates in one pass over the texts.  Their values are
-then counted over the corpus by distinct owners: a value that a large part of all owners show is an example from a
-manual, every other one looks live.  Matches of the fixed patterns are reported either way, looser ones only if live.
+then counted over the corpus by distinct owners: a value that many owners show is an example from a manual, every other
+one looks live.  Matches of the fixed patterns are reported either way, looser ones only if live.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
 #: Long mixed strings: letters of both cases and digits, as in generated keys.
-LOOSE = ("key", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20)
+LOOSE = ("key", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20)
+
+#: A value that so many owners show is an example. A live key with a few mirrors stays below, however large the corpus is.
+EXAMPLE_OWNERS = 5
 
 _SPAN = "struct<kind:string,first:int,last:int,value:string>"
 
@@ -43,13 +46,13 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda s: s["out"])).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", example_share: float = 0.5, least_owners: int = 5) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """Adds ``base``, ``copied`` and ``added``: spans with ``kind``, ``first``, ``last`` (code points, end exclusive), ``value``.
 
     ``base`` has all matches of the fixed patterns, ``copied`` those of them that are copied examples.  ``added`` has the
-    long mixed strings outside ``base``, except copied examples.  These are values that at least ``example_share`` of all owners show, and ``least_owners`` of them.  In how many texts
-    an owner shows a value does not matter, and a few mirrored copies do not make a key an example.  Null and empty texts
-    have no spans; null owners count as one owner.  Columns of ``docs`` with these names are replaced, ``text`` is left out.
+    long mixed strings outside ``base``, except copied examples.  These are values that at least ``example_owners`` owners
+    show.  In how many texts an owner shows a value does not matter.  Null and empty texts have no spans; null owners count
+    as one owner.  Columns of ``docs`` with these names are replaced, ``text`` is left out.
     """
     rest = [c for c in docs.columns if c not in (text, "base", "copied", "added", "__owner")]
     body = F.coalesce(F.col(text), F.lit(""))
@@ -59,13 +62,11 @@ def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", exa
     free = F.filter("loose", lambda x: ~F.exists("base", lambda y: (x["first"] < y["last"]) & (y["first"] < x["last"])))
     row = row.withColumn("loose", free)
     shown = row.select("__owner", F.explode(F.concat("base", "loose")).alias("span")).select("__owner", F.sha2("span.value", 256).alias("value")).distinct()
-    everyone = row.agg(F.count_distinct("__owner").alias("everyone"))
-    known = shown.groupBy("value").agg(F.count("__owner").alias("owners")).join(F.broadcast(everyone)).where(
-        (F.col("owners") >= least_owners) & (F.col("owners") >= F.col("everyone") * example_share))
+    known = shown.groupBy("value").agg(F.count("__owner").alias("owners")).where(F.col("owners") >= example_owners)
     # few values reach so many owners, so one list of them goes to every task and no text has to move
-    examples = known.agg(F.collect_list("value").alias("__examples"))
+    row = row.withColumn("__examples", known.agg(F.collect_list("value")).scalar())
     known_example = lambda x: F.array_contains("__examples", F.sha2(x["value"], 256))
-    return row.join(F.broadcast(examples)).select(*rest, "base", F.filter("base", known_example).alias("copied"),
+    return row.select(*rest, "base", F.filter("base", known_example).alias("copied"),
                                                   F.filter("loose", lambda x: ~known_example(x)).alias("added"))
 
 
@@ -80,7 +81,8 @@ def _written(spans: Column, verdict: Callable[[Column], Column] | None = None) -
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Puts ``mask`` in place of every credential in ``text``. All columns and rows stay; null texts stay null."""
-    kept = docs.select(*docs.columns, F.col("text").alias("__text"))
+    own = [f"own{i}" for i in range(len(docs.columns))]
+    kept = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, own)], "text", "source", F.col("text").alias("__text"))
     found = find_secrets(kept)
     spans = F.sort_array(F.transform(F.concat("base", "added"), lambda s: F.struct(s["first"], s["last"])))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
@@ -92,7 +94,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     whole = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(F.col("__text"), s["at"] + 1, F.char_length("__text"))))
     text = F.when(F.size(spans) == 0, F.col("__text")).otherwise(whole)
-    return found.withColumn("text", text).select(*docs.columns)
+    at = docs.columns.index("text")
+    return found.select(*own[:at], text.alias("text"), *own[at + 1:]).toDF(*docs.columns)
 
 
 def secret_spans(spark, root: str) -> DataFrame:
