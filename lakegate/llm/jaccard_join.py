@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakegate.llm import blocks as b
 from lakegate.llm.components import connected_components
-from lakegate.llm.words import Words, mix, separators, windows
+from lakegate.llm.words import Words, mix, separators, text_slices, windows
 from lakegate.session import cut_lineage, ship_package
 
 #: The most frequent shingles, at most so many, come last in the order. They only save work, so the bound is safe.
@@ -59,9 +59,11 @@ def _frequent(width: int):
     """Shingles that at least 3 texts of a batch have."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [shingles(batch.column(0).slice(a, 500), width)[0] for a in range(0, batch.num_rows, 500)]
-            name, count = np.unique(np.concatenate(seen or [np.zeros(0, dtype=_U)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(name[count >= 3].view(np.int64)), pa.array(count[count >= 3].astype(np.int64))], names=["name", "n"])
+            seen = [shingles(batch.column(0).slice(a, size), width)[0] for a, size in text_slices(batch.column(0))]
+            for share in range(8):  # an eighth of all names at a time takes far less memory
+                part = [x[x >> _U(61) == _U(share)] for x in seen]
+                name, count = np.unique(np.concatenate(part or [np.zeros(0, dtype=_U)]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(name[count >= 3].view(np.int64)), pa.array(count[count >= 3].astype(np.int64))], names=["name", "n"])
     return work
 
 
@@ -89,13 +91,13 @@ def _first_shingles(width: int, percent: int, frequent):
     """Document, set size, node and packed first shingles of each text, then the columns that follow the text."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                column = batch.column(1).slice(a, 500)
+            for a, size in text_slices(batch.column(1)):
+                column = batch.column(1).slice(a, size)
                 found = _Prefixes(column, width, percent, frequent.value)
                 cuts = np.searchsorted(found.text, np.arange(len(column) + 1))
                 names = pa.array([found.names[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
-                more = [batch.column(i).slice(a, 500) for i in range(2, batch.num_columns)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, 500), pa.array(found.sizes.astype(np.int64)), pa.array(found.nodes), names, *more],
+                more = [batch.column(i).slice(a, size) for i in range(2, batch.num_columns)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, size), pa.array(found.sizes.astype(np.int64)), pa.array(found.nodes), names, *more],
                                                  names=["doc", "size", "node", "names", *batch.schema.names[2:]])
     return work
 
@@ -138,8 +140,9 @@ def _whole_sets(width: int, wanted):
         for batch in batches:
             place = np.mod(batch.column(0).to_numpy(), _FILTER_BITS)
             found = np.flatnonzero((bits[place >> 6] >> (place & 63).astype(_U)) & _U(1))
-            for a in range(0, len(found), 500):
-                name, _, sizes = shingles(batch.column(1).take(pa.array(found[a:a + 500])), width)
+            texts = batch.column(1).take(pa.array(found))
+            for a, size in text_slices(texts):
+                name, _, sizes = shingles(texts.slice(a, size), width)
                 ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays([pa.array(_node_names(name, sizes)), pa.array(
                     [name[i:j].tobytes() for i, j in zip(ends - sizes, ends)], pa.binary())], names=["node", "names"])

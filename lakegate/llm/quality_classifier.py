@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.llm.words import Words, separators, text_bytes, windows
+from lakegate.llm.words import Words, separators, text_bytes, text_slices, windows
 from lakegate.session import cut_lineage, ship_package
 
 
@@ -61,8 +61,8 @@ def features(column: pa.Array) -> np.ndarray:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a in range(0, batch.num_rows, 500):
-            part = batch.slice(a, 500)
+        for a, size in text_slices(batch.column(batch.num_columns - 1)):
+            part = batch.slice(a, size)
             found = features(part.column(part.num_columns - 1))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.ravel()))
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*part.schema.names[:-1], "features"])
@@ -151,8 +151,8 @@ def quality_scores(spark, root: str) -> DataFrame:
 def _sift(model: Discriminant | None, text_at: int, least: float):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                part = batch.slice(a, 500)
+            for a, size in text_slices(batch.column(text_at)):
+                part = batch.slice(a, size)
                 scores = model.score(features(part.column(text_at))) if model else np.ones(part.num_rows)
                 yield part.filter(pa.array(scores >= least))
     return work

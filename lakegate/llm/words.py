@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Text is worked through in pieces of about this many bytes, so memory does not follow text length.
 PIECE_BYTES = 1 << 20
@@ -66,6 +67,17 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
 
+def text_slices(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of parts that hold about ``limit`` bytes of whole texts, and 1,000 rows at most."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(column):
+        end = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + limit, side="right"))
+        end = min(max(end, at + 1), at + 1000)
+        yield at, end - at
+        at = end
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column without copying, and where each text begins (one more than rows). Null is empty."""
     if column.null_count:
