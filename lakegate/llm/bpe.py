@@ -190,6 +190,10 @@ class TextCoder:
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, found)])]
         return ids, np.diff(ends)
 
+    def forget(self) -> None:
+        """Drops the ids of words seen so far."""
+        self._known.clear()
+
     def encode(self, text: str) -> list[int]:
         return self([text])[0].tolist()
 
@@ -229,6 +233,7 @@ def _encode(tokenizer_json: str):
                 lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(a, z - a) for i in range(last)), lists],
                                                  names=[*batch.schema.names[:last], "ids"])
+        coder.forget()  # worker processes live on, and later tasks need the memory
     return work
 
 

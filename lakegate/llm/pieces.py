@@ -48,9 +48,9 @@ class PieceCache:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = CACHE_PIECES) -> None:
         self.encode, self._limit = encode, limit
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self._place: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._ends = np.zeros(1 << 16, dtype=np.int64)
@@ -73,7 +73,7 @@ class PieceCache:
         new = list({p for p in pieces if p not in self._place})
         if new:
             if len(self._place) + len(new) > self._limit:
-                self._clear()
+                self.clear()
                 new = list(set(pieces))
             self._add(new)
         place = np.fromiter(map(self._place.__getitem__, pieces), dtype=np.int64, count=len(pieces))
