@@ -246,8 +246,8 @@ def typed_records(routed: DataFrame, spec: RecordSpec, broker_time: bool = False
     )
 
 
-def dead_letters(routed: DataFrame, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
-    """Dead-letter records for every rejected message (never deduplicated).
+def dead_letters(routed: DataFrame, now_ms: int | Column = DEFAULT_NOW_MS) -> DataFrame:
+    """Dead-letter records for every rejected message (never deduplicated), failed at ``now_ms``.
 
     ``dlq_id`` is derived from the message position and the copy number among identical
     copies, so it is unique per row and stable across reruns.  Copies are numbered per
@@ -261,7 +261,8 @@ def dead_letters(routed: DataFrame, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
         .when(F.col("error_type") == "UNKNOWN_TYPE", F.lit("MANUAL_REVIEW"))
         .otherwise(F.lit("PERMANENT"))
     )
-    dead = dead.select("*", raw_payload.alias("raw_payload"), classification.alias("error_classification"))
+    failed_at = (now_ms if isinstance(now_ms, Column) else F.lit(now_ms)).cast("bigint")
+    dead = dead.select("*", raw_payload.alias("raw_payload"), classification.alias("error_classification"), failed_at.alias("failed_at"))
     dead = copy_numbers(dead, MESSAGE_KEY, "value", "_copy")
     return dead.select(
         F.md5(F.concat_ws("|", F.lit("dlq"), "topic", "partition", "offset", "_copy")).alias("dlq_id"),
@@ -274,9 +275,9 @@ def dead_letters(routed: DataFrame, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
         .otherwise(F.lit("FAILED_PERMANENT")).alias("status"),
         F.lit(0).cast("int").alias("retry_count"),
         F.lit(MAX_RETRIES).cast("int").alias("max_retries"),
-        F.when(F.col("error_classification") == "TRANSIENT", F.lit(now_ms + RETRY_DELAY_MS))
+        F.when(F.col("error_classification") == "TRANSIENT", F.col("failed_at") + RETRY_DELAY_MS)
         .cast("bigint").alias("next_retry_at"),
-        F.lit(now_ms).cast("bigint").alias("failed_at"),
+        "failed_at",
         F.lit(None).cast("bigint").alias("last_retried_at"),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakegate.operators.joins import bounded_broadcast
 from lakegate.operators.relational import first_per_key
 from lakegate.plans import gate
 from lakegate.session import cut_lineage, work_path
@@ -41,9 +42,10 @@ def due(control: DataFrame, now_ms) -> Column:
             & (F.col("retryCount") < F.col("maxRetries")) & (F.col("nextRetryAt") <= now))
 
 
-def select_retryable_from(current: DataFrame, now_ms: int, limit: int = RETRY_BATCH) -> DataFrame:
+def select_retryable_from(current: DataFrame, now_ms: int, limit: int | None = RETRY_BATCH) -> DataFrame:
+    """Due letters, earliest first; all of them without a ``limit``."""
     picked = current.filter(F.coalesce(due(current, now_ms), F.lit(False)))
-    return picked.orderBy("nextRetryAt", "dlqId").limit(limit).select(
+    return (picked.orderBy("nextRetryAt", "dlqId").limit(limit) if limit else picked).select(
         "dlqId", "sourceTopic", "recordType", "payloadGcsPath", "retryCount", "maxRetries", "nextRetryAt")
 
 
@@ -57,10 +59,12 @@ def replay_from(selected: DataFrame, lake: DataFrame) -> DataFrame:
     """Outcome per selected letter: 'sent' with its retry message, 'skipped' or 'missing'."""
     skip = ~F.col("recordType").isin(*REPLAYABLE_TYPES) | F.col("payloadGcsPath").isNull() | (F.col("payloadGcsPath") == "")
     payloads = lake.select(F.col("payloadGcsPath").alias("_path"), F.col("rawPayload").alias("_raw"))
-    # At most RETRY_BATCH selected rows: broadcasting them keeps the lake unshuffled.
-    j = payloads.join(F.broadcast(selected), F.col("_path") == selected["payloadGcsPath"], "right")
-    found = j.groupBy(*selected.columns).agg(F.max("_raw").alias("_raw"), F.count("_path").alias("_hits"))
-    outcome = F.when(skip, F.lit("skipped")).when(F.col("_hits") == 0, F.lit("missing")).otherwise(F.lit("sent"))
+    # The lake keeps only letters that were asked for before anything is grouped, so it is never shuffled for a small
+    # selection: Spark sends that to the lake's tasks.
+    wanted = selected.select(F.col("payloadGcsPath").alias("_wanted")).distinct()
+    hits = payloads.join(bounded_broadcast(wanted), F.col("_path") == F.col("_wanted"), "left_semi").groupBy("_path").agg(F.max("_raw").alias("_raw"))
+    found = selected.join(hits, F.col("payloadGcsPath") == F.col("_path"), "left")
+    outcome = F.when(skip, F.lit("skipped")).when(F.col("_path").isNull(), F.lit("missing")).otherwise(F.lit("sent"))
     out = found.withColumn("outcome", outcome)
     sent = F.col("outcome") == "sent"
     return out.select(
@@ -73,7 +77,7 @@ def replay_from(selected: DataFrame, lake: DataFrame) -> DataFrame:
 def mark_from(current: DataFrame, replayed: DataFrame, now_ms: int) -> DataFrame:
     """Count the attempt of every sent letter, stamp it and schedule it an hour later."""
     sent = replayed.filter(F.col("outcome") == "sent").select(F.col("dlqId").alias("_sent"))
-    j = current.join(F.broadcast(sent), F.col("dlqId") == F.col("_sent"), "left")
+    j = current.join(bounded_broadcast(sent), F.col("dlqId") == F.col("_sent"), "left")
     hit = F.col("_sent").isNotNull()
     return j.select(*[
         F.when(hit, F.col("retryCount") + 1).otherwise(F.col("retryCount")).alias("retryCount") if c == "retryCount"
@@ -125,36 +129,6 @@ def dlq_retry_cycle(spark: SparkSession, root: str, now_ms: int = DEFAULT_NOW_MS
         "dlqId", "outcome", "status", "retryCount", "nextRetryAt", "lastRetriedAt")
 
 
-def retry_until_exhausted(spark: SparkSession, root: str, start_ms: int = DEFAULT_NOW_MS,
-                          max_rounds: int = 10_000) -> DataFrame:
-    """Run the cycle hour by hour where every replay fails again, until nothing is due.
-
-    Only letters that can ever be selected take part; each round's state is written to
-    the checkpoint folder so lineage stays short.  ``max_rounds`` only guards against a
-    broken clock; the loop ends when a round selects nothing.
-    """
-    current = _control(spark, root)
-    lake = _lake(spark, root)
-    state = cut_lineage(current.filter((F.col("status") == "RETRYABLE") & (F.col("errorClassification") == "TRANSIENT")
-                                       & (F.col("retryCount") < F.col("maxRetries"))))
-    sends = None
-    for k in range(max_rounds):
-        now = start_ms + k * HOUR_MS
-        replayed = cut_lineage(replay_from(select_retryable_from(state, now), lake).select("dlqId", "outcome"))
-        if replayed.isEmpty():
-            break
-        sent = replayed.filter(F.col("outcome") == "sent").select("dlqId", F.lit(k).alias("round"))
-        sends = sent if sends is None else sends.unionByName(sent)
-        marked = mark_from(state, replayed, now).withColumn(
-            "status", F.when(F.col("status") == "RETRIED", F.lit("RETRYABLE")).otherwise(F.col("status")))
-        # Skipped and missing letters would be picked again forever; they leave the loop.
-        gone = replayed.filter(F.col("outcome") != "sent").select("dlqId")
-        state = cut_lineage(marked.join(F.broadcast(gone), "dlqId", "left_anti"))
-    if sends is None:
-        return spark.createDataFrame([], "dlqId string, sends bigint, last_round int")
-    return sends.groupBy("dlqId").agg(F.count(F.lit(1)).alias("sends"), F.max("round").cast("int").alias("last_round"))
-
-
 def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters per failure hour, stage, error type and status."""
     rc = read_table(spark, root, "retry_control").distinct()

@@ -18,6 +18,8 @@ from lakegate.functions.keys import surrogate_key
 from lakegate.functions.types import schema
 from lakegate.operators import checks
 from lakegate.operators.joins import bounded_broadcast
+from lakegate.session import work_path
+from lakegate.sources import sinks
 from lakegate.sources.tables import read_table
 
 MONEY = "decimal(38,9)"
@@ -136,20 +138,22 @@ def minutes_crossed(a: Column, b: Column) -> Column:
     return F.timestamp_diff("MINUTE", F.date_trunc("minute", a), F.date_trunc("minute", b)).cast("bigint")
 
 
-def build_trip_fact(enriched: DataFrame, zones: DataFrame, enforce: bool = True) -> DataFrame:
+def join_trip_zones(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     """Join the zone dimension for pickup and dropoff; unmatched trips stay."""
-    dz = bounded_broadcast(dim_zones_from(zones))
-    pu = dz.select(F.col("location_id").alias("_pu_id"), F.col("borough").alias("pickup_borough"),
-                   F.col("zone").alias("pickup_zone"))
-    do = dz.select(F.col("location_id").alias("_do_id"), F.col("borough").alias("dropoff_borough"),
-                   F.col("zone").alias("dropoff_zone"))
-    fact = (enriched.join(F.broadcast(pu), F.col("pickup_location_id") == F.col("_pu_id"), "left")
-            .join(F.broadcast(do), F.col("dropoff_location_id") == F.col("_do_id"), "left")
+    dz = dim_zones_from(zones)
+    pu = bounded_broadcast(dz.select(F.col("location_id").alias("_pu_id"), F.col("borough").alias("pickup_borough"),
+                                     F.col("zone").alias("pickup_zone")))
+    do = bounded_broadcast(dz.select(F.col("location_id").alias("_do_id"), F.col("borough").alias("dropoff_borough"),
+                                     F.col("zone").alias("dropoff_zone")))
+    return (enriched.join(pu, F.col("pickup_location_id") == F.col("_pu_id"), "left")
+            .join(do, F.col("dropoff_location_id") == F.col("_do_id"), "left").drop("_pu_id", "_do_id")
             .withColumn("trip_duration_minutes", minutes_crossed(F.col("pickup_datetime"), F.col("dropoff_datetime"))))
-    fact = fact.select(*TRIP_FACT_CONTRACT.fieldNames())
-    if enforce:
-        checks.enforce_contract(fact, TRIP_FACT_CONTRACT)
-    return fact
+
+
+def build_trip_fact(enriched: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trip fact in the column order of its contract; a missing, extra or mistyped column stops the build."""
+    fact = checks.enforce_contract(join_trip_zones(enriched, zones), TRIP_FACT_CONTRACT)
+    return fact.select(*TRIP_FACT_CONTRACT.fieldNames())
 
 
 def _raw(spark, root, name, files=None):
@@ -408,3 +412,19 @@ def trip_fact_month_read(spark: SparkSession, root: str, month: str = "2024-02",
     sinks.write_partitioned(fact, path, ["pickup_month"], cluster_by=["pickup_location_id"])
     back = spark.read.parquet(path).filter(F.col("pickup_month") == month)
     return back.select(*TRIP_FACT_CONTRACT.fieldNames())
+
+
+def trips_by_zone_range(spark: SparkSession, root: str, start: int = 1, end: int = 271, interval: int = 30, out_path: str | None = None) -> DataFrame:
+    """Store all trips in partitions by ranges of pickup location id; trips and amounts of each partition."""
+    path = out_path or work_path(spark, "trips_by_zone")
+    ranges = sinks.IntegerRanges("pickup_location_id", start, end, interval)
+    ranges.write(unioned(spark, root), path)
+    kind = F.when(F.col("value_range").isin("null", "outside"), F.col("value_range")).otherwise("range")
+    return read_zone_ranges(spark, path).groupBy(kind.alias("partition_kind"), F.expr("try_cast(value_range as int)").alias("range_start")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast("decimal(38,9)").alias("total_amount"))
+
+
+def read_zone_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """Trips as :func:`trips_by_zone_range` stores them; ``value_range`` is text, as some folders have no number."""
+    kinds = ", ".join(f"{name} {kind}" for name, kind in STAGED_COLUMNS)
+    return spark.read.schema(f"{kinds}, value_range string").parquet(path)

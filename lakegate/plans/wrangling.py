@@ -181,8 +181,9 @@ def sorted_trip_slice(spark: SparkSession, root: str, offset: int = 10, n: int =
 
 def zone_set_compare(spark: SparkSession, root: str) -> DataFrame:
     """Pickup zones in both yellow and green trips, and those only yellow has."""
-    y = _yellow(spark, root).select("PULocationID")
-    g = _green(spark, root).select("PULocationID")
+    # Few zones stand in many trips, so each task sends a zone once.
+    y = _yellow(spark, root).select("PULocationID").distinct()
+    g = _green(spark, root).select("PULocationID").distinct()
     both = y.intersect(g).withColumn("side", F.lit("both"))
     only = y.subtract(g).withColumn("side", F.lit("yellow_only"))
     return both.unionByName(only)

@@ -9,7 +9,9 @@ columns so Parquet row-group statistics can skip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,6 +42,37 @@ def write_partitioned(df: DataFrame, path: str, partition_by, cluster_by=(), mod
     writer.parquet(path)
 
 
+@dataclass(frozen=True)
+class IntegerRanges:
+    """Partitions of equal width over an integer column: ``start`` up to ``end`` in steps of ``interval``.
+
+    Values outside share one partition, nulls have their own.
+    """
+
+    column: str
+    start: int
+    end: int
+    interval: int
+
+    def __post_init__(self) -> None:
+        if self.interval <= 0 or self.end <= self.start or (self.end - self.start) % self.interval:
+            raise ValueError("the interval must divide the span from start to end")
+
+    def folder(self, value: Column) -> Column:
+        """The partition of a value: ``null``, ``outside`` or the first value of its range."""
+        first = value - F.pmod(value - self.start, F.lit(self.interval))
+        inside = (value >= self.start) & (value < self.end)
+        return F.when(value.isNull(), "null").when(inside, first.cast("string")).otherwise("outside")
+
+    def write(self, df: DataFrame, path: str) -> None:
+        rebalance(df.withColumn("value_range", self.folder(F.col(self.column))), ["value_range"]).write.partitionBy("value_range").parquet(path)
+
+    def read(self, stored: DataFrame, value: int) -> DataFrame:
+        """Rows with this value, from the folder of its range alone."""
+        folder = "outside" if not self.start <= value < self.end else str(value - (value - self.start) % self.interval)
+        return stored.where((F.col("value_range") == folder) & (F.col(self.column) == value))
+
+
 def write_parquet_files(df: DataFrame, path: str, n_files: int) -> None:
     """Rewrite as ``n_files`` Parquet files of about equal row counts (round-robin)."""
     df.repartition(n_files).write.mode("overwrite").parquet(path)
