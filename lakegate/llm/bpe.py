@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.llm.pieces import BYTE_LETTERS, PieceCache, text_parts
+from lakegate.llm.words import release_memory
 from lakegate.session import ship_package
 
 
@@ -193,6 +194,7 @@ class TextCoder:
     def forget(self) -> None:
         """Drops the ids of words seen so far."""
         self._known.clear()
+        release_memory()
 
     def encode(self, text: str) -> list[int]:
         return self([text])[0].tolist()

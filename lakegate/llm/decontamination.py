@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.llm.blocks import contains
-from lakegate.llm.words import Words, separators, windows
+from lakegate.llm.words import Words, separators, small_batches, windows
 from lakegate.session import cut_lineage, ship_package
 
 #: Windows sent to the executors at once, at about 100 bytes each.
@@ -57,7 +57,7 @@ class WindowTable:
 
 def _search(table, with_text: bool):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "__text"):
             text = batch.schema.get_field_index("__text")
             old_hits, old_items = batch.column(text + 1).to_pylist(), batch.column(text + 2).to_pylist()
             words = Words(batch.column(text), separators("ascii"), lower=True)
@@ -128,7 +128,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         text, hits = batch.schema.get_field_index("text"), batch.column(batch.num_columns - 1).to_pylist()
         words, new = Words(batch.column(text), separators("ascii"), lower=True), []
         for i, (old, ranges) in enumerate(zip(batch.column(text).to_pylist(), hits)):

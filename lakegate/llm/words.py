@@ -76,6 +76,19 @@ def text_slices(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[in
         end = min(max(end, at + 1), at + 1000)
         yield at, end - at
         at = end
+    release_memory()
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that :func:`text_slices` cuts by the column ``text``."""
+    for batch in batches:
+        for at, size in text_slices(batch.column(batch.schema.get_field_index(text))):
+            yield batch.slice(at, size)
+
+
+def release_memory() -> None:
+    """Gives back what Arrow keeps for reuse. Several idle worker processes can wait beside the busy ones."""
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
