@@ -161,7 +161,7 @@ class TextCoder:
         self._library = Tokenizer.from_str(tokenizer_json).normalizer
         self._library_split = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
         self.tokens = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
-        self._known = PieceCache(self._encode_words, limit=400_000)
+        self._known = PieceCache(self._encode_words, limit=200_000)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words and of special tokens, which stand for themselves."""

@@ -7,6 +7,7 @@ Two different words share a name with probability 2**-64 per pair.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,8 +88,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.R
 
 
 def release_memory() -> None:
-    """Gives back what Arrow keeps for reuse. Several idle worker processes can wait beside the busy ones."""
+    """Gives back what Arrow and the C library keep for reuse. Idle worker processes can wait beside the busy ones."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
