@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lakegate.functions.json import compact_json, field_text
 from lakegate.functions.keys import sha256_key
