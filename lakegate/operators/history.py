@@ -7,8 +7,8 @@ Two forms of the same semantics:
   per-key windows, equal to applying the runs one after another.  Windows are keyed by
   the entity id, whose rows are bounded by the number of snapshots.
 
-History columns: the source columns, ``scd_id``, ``valid_from``, ``valid_to`` (null while
-open) and ``is_deleted`` ('True' / 'False').
+History columns: the source columns, ``scd_id``, ``valid_from``, ``valid_to`` (null or a chosen
+end while open) and ``is_deleted`` ('True' / 'False').
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from pyspark.sql.window import Window
 
 from lakegate.functions.keys import surrogate_key
 
+#: What to do with keys that a run no longer has.
+DELETES = ("ignore", "invalidate", "new_record")
+
+
 def _differs(a_cols, b_cols) -> Column:
     out = F.lit(False)
     for a, b in zip(a_cols, b_cols):
@@ -55,38 +59,41 @@ def merge_timestamp(history: DataFrame | None, source: DataFrame, key: str, upda
 
 
 def merge_check(history: DataFrame | None, source: DataFrame, key: str, check_cols, run_ts: Column,
-                deletes: str = "ignore") -> DataFrame:
+                deletes: str = "ignore", open_end: str | None = None) -> DataFrame:
     """Apply one source run with the check strategy, stamping changes with ``run_ts``.
 
-    ``deletes``: 'ignore' leaves vanished keys open; 'new_record' closes them and adds one
-    tombstone; a returning key closes its tombstone and opens a new version.
+    ``deletes``: 'ignore' leaves vanished keys open; 'invalidate' closes them; 'new_record' closes them and adds one
+    tombstone.  A returning key closes its tombstone, if any, and opens a new version.  Open versions have ``open_end``
+    as their ``valid_to``, null by default.
     """
+    if deletes not in DELETES:
+        raise ValueError(f"deletes must be one of {', '.join(DELETES)}")
     cols = source.columns
     ts_type = "timestamp_ntz"
+    end = F.lit(open_end).cast(ts_type)
     new_rows = source.select(*cols, surrogate_key([F.col(key), run_ts.cast(ts_type)]).alias("scd_id"),
-                             run_ts.cast(ts_type).alias("valid_from"), F.lit(None).cast(ts_type).alias("valid_to"),
+                             run_ts.cast(ts_type).alias("valid_from"), end.alias("valid_to"),
                              F.lit("False").alias("is_deleted"))
     if history is None:
         return new_rows
-    open_ = history.filter(F.col("valid_to").isNull())
-    closed = history.filter(F.col("valid_to").isNotNull())
+    open_ = history.filter(F.col("valid_to").eqNullSafe(end))
+    closed = history.filter(~F.col("valid_to").eqNullSafe(end))
     s = source.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in check_cols])
     j = open_.join(s, open_[key] == s["_k"], "left")
     present = F.col("_k").isNotNull()
     is_tomb = F.col("is_deleted") == "True"
     changed = present & (is_tomb | _differs([F.col(c) for c in check_cols], [F.col(f"_s_{c}") for c in check_cols]))
-    vanished = ~present & ~is_tomb & F.lit(deletes == "new_record")
+    vanished = ~present & ~is_tomb & F.lit(deletes != "ignore")
     j = j.withColumn("_close", changed | vanished)
     still = j.withColumn("valid_to", F.when(F.col("_close"), run_ts.cast(ts_type)).otherwise(F.col("valid_to")))
     parts = [closed, still.select(*history.columns)]
     if deletes == "new_record":
         tomb = j.filter(vanished).select(
             *cols, surrogate_key([F.col(key), run_ts.cast(ts_type)]).alias("scd_id"),
-            run_ts.cast(ts_type).alias("valid_from"), F.lit(None).cast(ts_type).alias("valid_to"),
-            F.lit("True").alias("is_deleted"))
+            run_ts.cast(ts_type).alias("valid_from"), end.alias("valid_to"), F.lit("True").alias("is_deleted"))
         parts.append(tomb)
     reopen = j.filter(changed).select(F.col(key).alias("_k2"))
-    known = history.select(F.col(key).alias("_k3")).distinct()
+    known = open_.select(F.col(key).alias("_k3"))
     fresh = new_rows.join(known, new_rows[key] == known["_k3"], "left_anti")
     again = new_rows.join(reopen, new_rows[key] == reopen["_k2"], "left_semi")
     parts += [again.select(*history.columns), fresh.select(*history.columns)]
@@ -133,8 +140,11 @@ def _per_run(snapshots, key, run_col, value_cols, updated_at, tiebreak):
 
 
 def history_from_snapshots_check(snapshots: DataFrame, key: str, check_cols, run_col: str, value_cols,
-                                 updated_at: str, tiebreak: str, deletes: str = "ignore") -> DataFrame:
-    """Check-strategy history of all runs (optionally with tombstones for vanished keys)."""
+                                 updated_at: str, tiebreak: str, deletes: str = "ignore",
+                                 open_end: str | None = None) -> DataFrame:
+    """Check-strategy history of all runs; ``deletes`` and ``open_end`` as in :func:`merge_check`."""
+    if deletes not in DELETES:
+        raise ValueError(f"deletes must be one of {', '.join(DELETES)}")
     per_run = _per_run(snapshots, key, run_col, value_cols, updated_at, tiebreak)
     runs = _runs(snapshots, run_col)
     rows = per_run.join(F.broadcast(runs), run_col)
@@ -144,11 +154,11 @@ def history_from_snapshots_check(snapshots: DataFrame, key: str, check_cols, run
     rows = rows.withColumn("_changed", _differs([F.col(c) for c in check_cols], prev))
     returned = F.col("_prev_run").isNotNull() & (F.col("_prev_run") + 1 < F.col("_run"))
     opens = F.col("_prev_run").isNull() | F.col("_changed")
-    if deletes == "new_record":
+    if deletes != "ignore":
         opens = opens | returned
     versions = rows.filter(opens).select(*value_cols, F.col(run_col).alias("_vf"), F.lit("False").alias("is_deleted"))
     events = versions
-    if deletes == "new_record":
+    if deletes != "ignore":
         last_run = runs.agg(F.max("_run")).scalar()
         gone = rows.filter(
             (F.col("_next_run").isNull() & (F.col("_run") < last_run))
@@ -158,6 +168,9 @@ def history_from_snapshots_check(snapshots: DataFrame, key: str, check_cols, run
             *value_cols, F.col("_gone_at").alias("_vf"), F.lit("True").alias("is_deleted"))
         events = events.unionByName(tomb)
     we = Window.partitionBy(key).orderBy("_vf")
-    return events.select(
+    end = F.lit(open_end).cast("timestamp_ntz")
+    out = events.select(
         *value_cols, surrogate_key([F.col(key), F.col("_vf")]).alias("scd_id"), F.col("_vf").alias("valid_from"),
-        F.lead("_vf").over(we).alias("valid_to"), "is_deleted")
+        F.coalesce(F.lead("_vf").over(we), end).alias("valid_to"), "is_deleted")
+    # a tombstone ends the version before it, whether it is kept or not
+    return out.filter(F.col("is_deleted") == "False") if deletes == "invalidate" else out

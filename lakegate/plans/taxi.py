@@ -10,15 +10,18 @@ hot pickup zone does not become one huge task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lakegate.functions.keys import surrogate_key
 from lakegate.functions.types import schema
-from lakegate.operators import checks
+from lakegate.operators import checks, incremental
 from lakegate.operators.joins import bounded_broadcast
-from lakegate.session import work_path
+from lakegate.session import cut_lineage, work_path
 from lakegate.sources import sinks
 from lakegate.sources.tables import read_table
 
@@ -270,10 +273,6 @@ def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_fact_incremental(spark: SparkSession, root: str, first_month: str = "2024-01") -> DataFrame:
     """Refresh a January-only trip fact with newer trips from all files (merge on trip_id)."""
-    from lakegate.operators import incremental
-
-    from lakegate.session import cut_lineage
-
     # Both sides are read several times (key check, bound, anti join): build each once.
     target = cut_lineage(trip_fact_table(spark, root, month_files(first_month)))
     source = cut_lineage(incremental.newer_than_target(trip_fact(spark, root), target, "pickup_datetime"))
@@ -295,8 +294,6 @@ def daily_trips_report(spark: SparkSession, root: str, start: str = "2024-01-01"
 def trips_interval_refresh(spark: SparkSession, root: str, start: str = "2024-02-10",
                            end: str = "2024-02-20") -> DataFrame:
     """Replace ``[start, end)`` of a January+February staged table with a recomputation."""
-    from lakegate.operators import incremental
-
     jan_feb = month_files("2024-01") | month_files("2024-02")
     target = unioned(spark, root, jan_feb)
     recomputed = unioned(spark, root).filter(in_period(F.col("pickup_datetime"), start, end))
@@ -428,3 +425,56 @@ def read_zone_ranges(spark: SparkSession, path: str) -> DataFrame:
     """Trips as :func:`trips_by_zone_range` stores them; ``value_range`` is text, as some folders have no number."""
     kinds = ", ".join(f"{name} {kind}" for name, kind in STAGED_COLUMNS)
     return spark.read.schema(f"{kinds}, value_range string").parquet(path)
+
+
+def monthly_revenue_refresh(spark: SparkSession, root: str, start: str = "2024-02-01", end: str = "2024-04-01", batch: str = "month",
+                            path: str | None = None) -> DataFrame:
+    """Rebuild the months in ``[start, end)`` of a stored revenue mart that was built from the January files only.
+
+    Each month replaces its own partition, so other months keep their rows even where later files have more trips for
+    them.  The whole mart is returned.
+    """
+    path = path or work_path(spark, "revenue_by_month")
+    mart = monthly_revenue(trip_fact_table(spark, root, month_files("2024-01")))
+    sinks.write_partitioned(mart, path, ["revenue_month"])
+    # the period reaches the scan through the trip key, so trips of other months are not deduplicated
+    fresh = monthly_revenue(trip_fact(spark, root).filter(in_period(F.col("pickup_datetime"), start, end)))
+    incremental.rebuild_batches(path, "revenue_month", "month", fresh, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end), batch)
+    return spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
+
+
+def trip_fact_late_merge(spark: SparkSession, root: str, since: str = "2024-01-15 00:00:00", path: str | None = None) -> DataFrame:
+    """Merge all trips picked up at or after ``since`` into a stored trip fact that was built from the January files only.
+
+    A load that takes only trips newer than the newest stored one misses those delivered late; this one looks back to
+    ``since``.  The fact is stored by pickup month, and only months from ``since`` on are read and written again.
+    """
+    path = path or work_path(spark, "fct_trips_late")
+    month = F.date_format("pickup_datetime", "yyyy-MM")
+    columns = TRIP_FACT_CONTRACT.fieldNames()
+    sinks.write_partitioned(trip_fact_table(spark, root, month_files("2024-01")).withColumn("pickup_month", month), path, ["pickup_month"])
+    stored = spark.read.schema(T.StructType([*TRIP_FACT_CONTRACT, T.StructField("pickup_month", T.StringType())])).parquet(path)
+    recent = F.col("pickup_datetime") >= F.lit(since).cast("timestamp_ntz")
+    late = cut_lineage(trip_fact(spark, root).filter(recent))
+    merged = incremental.upsert(stored.filter(F.col("pickup_month") >= since[:7]).select(*columns), late, ["trip_id"], where=recent)
+    # the months are read and replaced in one place, so the merged rows are stored aside first
+    incremental.overwrite_partitions_at(cut_lineage(merged).withColumn("pickup_month", month), path, ["pickup_month"])
+    spark.catalog.refreshByPath(path)
+    return spark.read.schema(stored.schema).parquet(path).select(*columns)
+
+
+def fleet_zone_months(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Trips of yellow, green and for-hire cars by pickup zone and month of a year, with each service's share.
+
+    Trips are counted by location id before the zone names are joined, so the join and the shares see a few rows for
+    each zone and month.  Ids without a name count as ``Unknown Zone``; ids that share a name are added up.
+    """
+    taxi = trip_fact(spark, root).filter(F.year("pickup_datetime") == year).select("pickup_location_id", "pickup_datetime", "service_type")
+    hired = stage_fhv(spark, root, year).select("pickup_location_id", "pickup_datetime", F.lit("FHV").alias("service_type"))
+    month = F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month")
+    by_id = taxi.unionByName(hired).groupBy("pickup_location_id", month, "service_type").agg(F.count(F.lit(1)).alias("n"))
+    zones = bounded_broadcast(dim_zones(spark, root).select("location_id", "zone"))
+    named = by_id.join(zones, F.col("pickup_location_id") == F.col("location_id"), "left")
+    counted = named.groupBy(F.coalesce("zone", F.lit("Unknown Zone")).alias("pickup_zone"), "pickup_month", "service_type").agg(F.sum("n").alias("trips"))
+    all_three = F.sum("trips").over(Window.partitionBy("pickup_zone", "pickup_month"))
+    return counted.withColumn("share", F.col("trips") / all_three)

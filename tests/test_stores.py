@@ -1,11 +1,13 @@
 """Stored tables: archive files by size, partitions by id range, and letters that come back after an outage."""
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakegate.operators import incremental
 from lakegate.plans import events, gate, quality, recovery, taxi
 from lakegate.sources.sinks import IntegerRanges
 
@@ -60,3 +62,41 @@ def test_contract_report_names_missing_and_extra_columns(spark, sf001, monkeypat
     assert {(r.kind, r.column_name) for r in quality.check_contract(spark, sf001).collect()} == {("missing", "pickup_zone"), ("extra", "more")}
     with pytest.raises(Exception, match="contract"):
         taxi.trip_fact(spark, sf001)
+
+
+def test_revenue_refresh_replaces_only_its_months(spark, sf001, tmp_path):
+    month = lambda df, keep: sorted(map(str, df.where(keep).collect()))
+    inside, outside = "revenue_month = '2024-02-01'", "revenue_month != '2024-02-01'"
+    old = taxi.monthly_revenue(taxi.trip_fact_table(spark, sf001, taxi.month_files("2024-01")))
+    new = taxi.monthly_zone_revenue(spark, sf001)
+    found = taxi.monthly_revenue_refresh(spark, sf001, "2024-02-01", "2024-03-01", path=str(tmp_path / "mart"))
+    assert month(found, inside) == month(new, inside) and month(found, outside) == month(old, outside)
+    with pytest.raises(incremental.LoadError):
+        taxi.monthly_revenue_refresh(spark, sf001, batch="day", path=str(tmp_path / "other"))
+
+
+def test_a_batch_without_rows_empties_its_partition(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-02-01"), (3, "2024-03-01")], "n int, month string").withColumn("month", F.col("month").cast("date"))
+    rows.write.partitionBy("month").parquet(path)
+    incremental.rebuild_batches(path, "month", "month", rows.where("n = 3"), dt.datetime(2024, 2, 1), dt.datetime(2024, 4, 1), "month")
+    assert sorted(r.n for r in spark.read.schema(rows.schema).parquet(path).collect()) == [1, 3]
+    assert len(incremental.batch_starts(dt.datetime(2023, 12, 1), dt.datetime(2025, 1, 1), "month")) == 13
+    assert [t.year for t in incremental.batch_starts(dt.datetime(2023, 1, 1), dt.datetime(2026, 1, 1), "year")] == [2023, 2024, 2025]
+    with pytest.raises(incremental.LoadError):
+        incremental.batch_starts(dt.datetime(2024, 1, 2), dt.datetime(2024, 3, 1), "month")
+
+
+def test_late_trips_are_merged_from_a_day_on(spark, sf001, tmp_path):
+    since = "pickup_datetime >= '2024-01-15'"
+    found = taxi.trip_fact_late_merge(spark, sf001, "2024-01-15 00:00:00", str(tmp_path / "fact"))
+    old, new = taxi.trip_fact_table(spark, sf001, taxi.month_files("2024-01")), taxi.trip_fact(spark, sf001)
+    rows = lambda df, keep: sorted(map(str, df.where(keep).collect()))
+    assert rows(found, since) == rows(new, since) and rows(found, f"not {since}") == rows(old, f"not {since}")
+
+
+def test_only_rows_that_can_match_are_updated(spark):
+    target = spark.createDataFrame([(1, 5, "old"), (2, 50, "old"), (3, None, "old")], "k int, at int, v string")
+    source = spark.createDataFrame([(1, 60, "new"), (2, 60, "new"), (3, 60, "new")], "k int, at int, v string")
+    found = sorted((r.k, r.v) for r in incremental.upsert(target, source, ["k"], where=F.col("at") >= 10).collect())
+    assert found == [(1, "new"), (1, "old"), (2, "new"), (3, "new"), (3, "old")]
