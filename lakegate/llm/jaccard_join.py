@@ -1,7 +1,7 @@
 """Groups of documents whose word shingles overlap, found by T-occurrence search.
 
 Two sets with a Jaccard similarity of at least t share a shingle among the first (1 - t) * size + 1 of each, in any
-fixed order.  We order common shingles last, so few documents meet there.  Documents that meet are compared in two
+fixed order.  We order shingles by how often the corpus has them, so texts that only share a template meet nowhere.  Documents that meet are compared in two
 rounds: first each with the smallest document on the same list, which joins most groups at once, then the pairs that
 still belong to different groups.  A comparison takes one document as the query and searches inverted lists of the
 others: short lists are merged with a heap, long ones are probed by binary search for what the merge left.
@@ -23,8 +23,9 @@ from lakegate.llm.components import connected_components
 from lakegate.llm.words import Words, mix, separators, text_slices, windows
 from lakegate.session import cut_lineage, ship_package
 
-#: The most frequent shingles, at most so many, come last in the order. They only save work, so the bound is safe.
-FREQUENT = 1 << 18
+#: Shingles are counted in 2 ** so many slots. Two in one slot count as one, which costs work but changes no result.
+SLOT_BITS = 22
+_BLOCK_SLOTS = 1 << 14
 #: Documents searched by one query in one task.
 GROUP_ROWS = 1000
 
@@ -55,18 +56,44 @@ def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return name[fresh], owner[fresh], np.bincount(owner[fresh], minlength=len(column))
 
 
-def _frequent(width: int):
-    """Shingles that at least 3 texts of a batch have."""
+def _slots(names: np.ndarray) -> np.ndarray:
+    return (names >> _U(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _counted(width: int):
+    """How many texts of a task have a shingle in each slot, in blocks of slots."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, dtype=np.uint32)
         for batch in batches:
-            seen = [shingles(batch.column(0).slice(a, size), width)[0] for a, size in text_slices(batch.column(0))]
-            for share in range(8):  # an eighth of all names at a time takes far less memory
-                part = [x[x >> _U(61) == _U(share)] for x in seen]
-                name, count = np.unique(np.concatenate(part or [np.zeros(0, dtype=_U)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(name[count >= 3].view(np.int64)), pa.array(count[count >= 3].astype(np.int64))], names=["name", "n"])
+            for a, size in text_slices(batch.column(0)):
+                np.add.at(counts, _slots(shingles(batch.column(0).slice(a, size), width)[0]), 1)
+        parts = np.minimum(counts, 65535).astype(np.uint16).reshape(-1, _BLOCK_SLOTS)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[i].tobytes() for i in used], pa.binary())], names=["block", "counts"])
     return work
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the blocks of all tasks as they come in; each slot leaves as the number of its count's binary digits."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total = sums.setdefault(block, np.zeros(_BLOCK_SLOTS, dtype=np.int64))
+            total += np.frombuffer(counts.as_buffer(), dtype=np.uint16)
+    digits = [np.frexp(total.astype(np.float64))[1].astype(np.uint8).tobytes() for total in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(digits, pa.binary())], names=["block", "counts"])
+
+
+def frequencies(texts: DataFrame, width: int) -> np.ndarray:
+    """For each slot, the binary digits of the number of texts with such a shingle: 4 MB, however large the corpus is."""
+    schema = "block long, counts binary"
+    blocks = texts.mapInArrow(_counted(width), schema).repartition("block").mapInArrow(_added, schema)
+    found = np.zeros((1 << SLOT_BITS) // _BLOCK_SLOTS * _BLOCK_SLOTS, dtype=np.uint8)
+    for block, counts in blocks.collect():
+        found[block * _BLOCK_SLOTS:(block + 1) * _BLOCK_SLOTS] = np.frombuffer(counts, dtype=np.uint8)
+    return found
+
+
 def _node_names(name: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A name for each set, equal for equal sets."""
     ends = np.cumsum(sizes)
@@ -77,23 +104,23 @@ def _node_names(name: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class _Prefixes:
     """Of each text: size and name of its shingle set, and the shingles that a similar text must share one of."""
 
-    def __init__(self, column: pa.Array, width: int, percent: int, frequent: np.ndarray) -> None:
+    def __init__(self, column: pa.Array, width: int, percent: int, often: np.ndarray) -> None:
         name, text, self.sizes = shingles(column, width)
         starts = np.concatenate([[0], np.cumsum(self.sizes)])
         self.nodes = _node_names(name, self.sizes)
-        order = np.lexsort((mix(name), b.contains(frequent, name), text))
+        order = np.lexsort((mix(name), often[_slots(name)], text))
         place = np.arange(len(name)) - starts[text]
         first = place < (self.sizes - -(-percent * self.sizes // 100) + 1)[text]
         self.names, self.text, self.places = name[order][first], text[first], place[first]
 
 
-def _first_shingles(width: int, percent: int, frequent):
+def _first_shingles(width: int, percent: int, often):
     """Document, set size, node and packed first shingles of each text, then the columns that follow the text."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, size in text_slices(batch.column(1)):
                 column = batch.column(1).slice(a, size)
-                found = _Prefixes(column, width, percent, frequent.value)
+                found = _Prefixes(column, width, percent, often.value)
                 cuts = np.searchsorted(found.text, np.arange(len(column) + 1))
                 names = pa.array([found.names[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
                 more = [batch.column(i).slice(a, size) for i in range(2, batch.num_columns)]
@@ -234,14 +261,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     ship_package(spark)
-    counted = docs.select(text).mapInArrow(_frequent(width), "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-    top = np.array([r.name for r in counted.orderBy(F.desc("n"), "name").limit(FREQUENT).select("name").collect()], dtype=np.int64)
-    frequent = spark.sparkContext.broadcast(np.sort(top.view(_U)))
+    often = spark.sparkContext.broadcast(frequencies(docs.select(text), width))
     ranges = b.block_count(docs, text)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(b.LAST_ID))).alias("doc"), F.col(text).alias("text"))
     row = ["row"] if with_rows else []
     named = texts.withColumns({r: _row_name("doc", "text") for r in row})
-    sets = cut_lineage(named.mapInArrow(_first_shingles(width, percent, frequent), "doc long, size long, node long, names binary" + ", row long" * with_rows))
+    sets = cut_lineage(named.mapInArrow(_first_shingles(width, percent, often), "doc long, size long, node long, names binary" + ", row long" * with_rows))
     nodes = sets.select("doc", "size", "node", *row)
     homes = nodes.where("size > 0").groupBy("node").agg(F.min("doc").alias("doc"))
     placed = sets.where("size > 0").select("node", "size", "names").dropDuplicates(["node"]).withColumn("place", F.pmod(F.xxhash64("node"), F.lit(ranges)))

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from lakegate.llm import jaccard_join
 from lakegate.llm.components import connected_components
 from lakegate.llm.jaccard_join import keep_one_of_each, occurring, similar_groups
 
@@ -108,3 +109,16 @@ def test_rows_that_share_an_id_are_removed_by_their_texts(spark):
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90), (90, 100), (5, 5)], "a long, b long")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {**{i: 0 for i in range(1, 61)}, 100: 90}
+
+
+def test_texts_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Invented texts that share two thirds of their words: no two are similar enough, so hardly any may be compared."""
+    rng, compared, links = random.Random(8), [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    template = [f"w{i}" for i in range(120)]
+    for n in (100, 400):
+        rows = [(i, " ".join([*template, *(f"x{rng.randrange(10 ** 9)}" for _ in range(36))])) for i in range(n)]
+        compared.clear()
+        got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(50)).collect()
+        assert sorted((r.doc_id, r.component_id) for r in got) == [(i, i) for i in range(n)]
+        assert sum(compared) <= n
