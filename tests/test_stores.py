@@ -100,3 +100,18 @@ def test_only_rows_that_can_match_are_updated(spark):
     source = spark.createDataFrame([(1, 60, "new"), (2, 60, "new"), (3, 60, "new")], "k int, at int, v string")
     found = sorted((r.k, r.v) for r in incremental.upsert(target, source, ["k"], where=F.col("at") >= 10).collect())
     assert found == [(1, "new"), (1, "old"), (2, "new"), (3, "new"), (3, "old")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lost_days_come_back_from_the_archive(spark, data_root, tmp_path, scale):
+    path = str(tmp_path / "t")
+    want = sorted(map(str, events.unified_events(spark, f"{data_root}/{scale}").collect()))
+    assert sorted(map(str, events.archive_restore(spark, f"{data_root}/{scale}", path=path).collect())) == want
+    files = lambda: set(glob.glob(f"{path}/events/event_date=*/part-*"))
+    before, day = files(), "event_date=2025-10-03"
+    assert any(day in f for f in before)
+    events.restore_days(spark, f"{path}/archive", f"{path}/events", "2025-10-03", "2025-10-03")  # a day that is not lost
+    assert {f for f in files() if day not in f} == {f for f in before if day not in f}
+    columns = ", ".join(f"{name} {kind}" for name, kind in events.UNIFIED_COLUMNS)
+    again = spark.read.schema(columns).parquet(f"{path}/events").select(*(name for name, _ in events.UNIFIED_COLUMNS))
+    assert sorted(map(str, again.collect())) == want
