@@ -105,21 +105,24 @@ def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
 def dedupe_first_struct(df: DataFrame, keys, order_cols) -> DataFrame:
     """One row per key: the smallest by ``order_cols`` (nulls last), then the rest ascending.
 
-    A grouped ``min`` over a struct: partial aggregation runs before the shuffle.
+    A grouped ``min`` over a struct: partial aggregation runs before the shuffle.  The struct that orders the rows
+    also holds their values, so each value is sorted and shuffled once.
+    """
+    order = [*order_cols, *(c for c in df.columns if c not in keys and c not in order_cols)]
+    packed = F.struct(*[x for i, c in enumerate(order) for x in (F.col(c).isNull().alias(f"null{i}"), F.col(c).alias(f"value{i}"))])
+    kept = df.groupBy(*keys).agg(F.min(packed).alias("m"))
+    return kept.select(*keys, *[F.col(f"m.value{i}").alias(c) for i, c in enumerate(order)]).select(*df.columns)
+
+
+def enrich_trips(unioned: DataFrame, payment_types: DataFrame, by_month: bool = False) -> DataFrame:
+    """Deduplicate on the trip key, add the trip id and the payment description.
+
+    ``by_month`` brings the trips of a pickup month together, for tables stored by month.  This happens before ids and
+    names are added, while rows are small.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order_cols]
-    order = []
-    for c in [*order_cols, *rest]:
-        order += [F.col(c).isNull(), F.col(c)]
-    packed = F.struct(*[x.alias(f"o{i}") for i, x in enumerate(order)])
-    kept = df.groupBy(*keys).agg(F.min(F.struct(packed.alias("o"), F.struct(*[*order_cols, *rest]).alias("r")))
-                                 .alias("m"))
-    return kept.select(*keys, "m.r.*").select(*df.columns)
-
-
-def enrich_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """Deduplicate on the trip key, add the trip id and the payment description."""
     kept = dedupe_first_struct(unioned, TRIP_KEY, ["dropoff_datetime"])
+    if by_month:
+        kept = sinks.rebalance(kept.withColumn("_month", F.trunc(F.col("pickup_datetime").cast("date"), "month")), ["_month"])
     pay = bounded_broadcast(payment_types.select(F.col("payment_type").alias("_pt"),
                                                  F.col("description").alias("_desc")))
     pt = F.coalesce(F.col("payment_type"), F.lit(0))
@@ -450,15 +453,22 @@ def trip_fact_late_merge(spark: SparkSession, root: str, since: str = "2024-01-1
     ``since``.  The fact is stored by pickup month, and only months from ``since`` on are read and written again.
     """
     path = path or work_path(spark, "fct_trips_late")
+    payments, zones = read_table(spark, root, "payment_types"), read_table(spark, root, "taxi_zones")
     month = F.date_format("pickup_datetime", "yyyy-MM")
     columns = TRIP_FACT_CONTRACT.fieldNames()
-    sinks.write_partitioned(trip_fact_table(spark, root, month_files("2024-01")).withColumn("pickup_month", month), path, ["pickup_month"])
+
+    def fact(trips: DataFrame) -> DataFrame:
+        return build_trip_fact(enrich_trips(trips, payments, by_month=True), zones)
+
+    january = fact(unioned(spark, root, month_files("2024-01"))).withColumn("pickup_month", month)
+    sinks.write_partitioned(january, path, ["pickup_month"], grouped=True)
     stored = spark.read.schema(T.StructType([*TRIP_FACT_CONTRACT, T.StructField("pickup_month", T.StringType())])).parquet(path)
     recent = F.col("pickup_datetime") >= F.lit(since).cast("timestamp_ntz")
-    late = cut_lineage(trip_fact(spark, root).filter(recent))
+    # the pickup time is part of the trip key, so trips can be left out before they are deduplicated
+    late = cut_lineage(fact(unioned(spark, root).filter(recent)))
     merged = incremental.upsert(stored.filter(F.col("pickup_month") >= since[:7]).select(*columns), late, ["trip_id"], where=recent)
     # the months are read and replaced in one place, so the merged rows are stored aside first
-    incremental.overwrite_partitions_at(cut_lineage(merged).withColumn("pickup_month", month), path, ["pickup_month"])
+    incremental.overwrite_partitions_at(cut_lineage(merged).withColumn("pickup_month", month), path, ["pickup_month"], grouped=True)
     spark.catalog.refreshByPath(path)
     return spark.read.schema(stored.schema).parquet(path).select(*columns)
 

@@ -95,6 +95,21 @@ def test_late_trips_are_merged_from_a_day_on(spark, sf001, tmp_path):
     assert rows(found, since) == rows(new, since) and rows(found, f"not {since}") == rows(old, f"not {since}")
 
 
+def test_trips_come_together_by_month_before_ids_are_added(spark, sf001):
+    trips, payments = taxi.unioned(spark, sf001), spark.read.parquet(f"{sf001}/payment_types.parquet")
+    grouped, plain = taxi.enrich_trips(trips, payments, by_month=True), taxi.enrich_trips(trips, payments)
+    assert sorted(map(str, grouped.collect())) == sorted(map(str, plain.collect()))
+    above, below = grouped._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert "trip_id" in above and "trip_id" not in below
+
+
+def test_first_trip_of_a_key_has_nulls_last(spark):
+    trips = spark.createDataFrame([(1, None, 1, "a"), (1, 5, None, "b"), (1, 5, 7, None), (1, 5, 7, "c"), (None, None, None, None)],
+                                  "k int, at int, n int, v string")
+    kept = taxi.dedupe_first_struct(trips, ["k"], ["at"])
+    assert sorted(map(str, kept.collect())) == ["Row(k=1, at=5, n=7, v='c')", "Row(k=None, at=None, n=None, v=None)"]
+
+
 def test_only_rows_that_can_match_are_updated(spark):
     target = spark.createDataFrame([(1, 5, "old"), (2, 50, "old"), (3, None, "old")], "k int, at int, v string")
     source = spark.createDataFrame([(1, 60, "new"), (2, 60, "new"), (3, 60, "new")], "k int, at int, v string")
