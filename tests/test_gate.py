@@ -160,3 +160,34 @@ def test_only_one_json_object_and_no_booleans_as_numbers(spark):
     assert got[0][0] == got[5][0] == "aviation"
     assert got[4][1] == "Missing timestamp"
     assert all(got[i][0] not in ("aviation", "finance", "geo") for i in (1, 2, 3, 4))
+
+
+def test_routing_searches_and_checks_each_message_once(spark):
+    raw = spark.createDataFrame([], "key string, value string, topic string, partition int, offset bigint, timestamp timestamp")
+    plan = gate.route_messages(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('"payload":') == 1
+    assert plan.count("Missing or blank id") == 1
+
+
+def test_odd_payloads_keep_their_route(spark):
+    # made-up messages
+    payloads = {
+        '{"symbol":"A","price":true,"timestamp":1}': ("dead", "Missing price"),
+        '{"symbol":"A","price":"2.5","timestamp":"7"}': ("finance", None),
+        '{"symbol":{"b":1,"a":[2]},"price":1,"timestamp":1}': ("finance", None),
+        '{"symbol":null,"price":1,"timestamp":1}': ("dead", "Missing symbol"),
+        '{"icao24":"x","timestamp":null}': ("dead", "Missing timestamp"),
+        '{"Symbol":"A","price":1,"timestamp":1}': ("dead", "Unable to classify message"),
+        '[{"icao24":"x","timestamp":1}]': ("dead", "Unable to classify message"),
+        '"icao24"': ("dead", "Unable to classify message"),
+        "{}": ("dead", "Unable to classify message"),
+        "null": ("dead", "Missing sourceTopic or payload"),
+    }
+    rows = [(None, f'{{"sourceTopic":"t","payload":{p}}}', "raw_x", 0, i, None) for i, p in enumerate(payloads)]
+    raw = spark.createDataFrame([*rows, *rows[:1]], "key string, value string, topic string, partition int, offset bigint, timestamp timestamp")
+    found = gate.route_messages(raw).orderBy("offset").collect()
+    assert [(r.route, r.error_reason) for r in found[1:]] == list(payloads.values())
+    by_offset = {r.offset: r for r in found}
+    assert (by_offset[1].finance.price, by_offset[1].finance.timestamp) == (2.5, 7)
+    assert by_offset[2].finance.symbol == '{"a":[2],"b":1}'
+    assert by_offset[9].payload_text is None and by_offset[8].payload_text == "{}"
