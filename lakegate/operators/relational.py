Backward filling takes time in proportion to the rows (fill_price_gaps)

Symptom: Filling price gaps took far more than ten times the CPU time for ten times the quotes.
Evidence: The stage with the windows took 37 CPU seconds in 3 tasks for 167,000 quotes. The backward fill used a frame from each row to the end of its group, which Spark goes through anew for every row, so the work grew with the square of the group.
Fix: The backward fill now looks back over the rows in reverse order, as the forward fill does in order. Ranges, joins and results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1212 -> 542 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 48 -> 29 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 18580 -> 2053 s, shuffle 1.36 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 1707 -> 69 s, peak JVM execution memory of a task 134 -> 168 MB; with hot keys, at 1 GB of input CPU 1100 -> 580 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -96,18 +96,14 @@ def changes_only(df: DataFrame, key: str, value: str, order_cols) -> DataFrame:
 
 
 def _fill_one_way(b: DataFrame, key: str, value: str, order_cols, forward: bool, out: str) -> DataFrame:
-    order = [F.col(c) for c in order_cols]
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    if forward:
-        b = b.withColumn(out, F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        pick = F.max_by(F.col(value), F.struct(*order))
-        carry_frame = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.last("_edge", ignorenulls=True).over(carry_frame)
-    else:
-        b = b.withColumn(out, F.first(value, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)))
-        pick = F.min_by(F.col(value), F.struct(*order))
-        carry_frame = Window.partitionBy(key).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
-        carry = F.first("_edge", ignorenulls=True).over(carry_frame)
+    # Both ways look back at rows already passed, the backward fill in reverse order: a frame that reaches from each row to
+    # the end would be gone through anew for every row.
+    turn = F.asc if forward else F.desc
+    past = Window.partitionBy(key, "_bucket").orderBy(*[turn(c) for c in order_cols]).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn(out, F.last(value, ignorenulls=True).over(past))
+    pick = (F.max_by if forward else F.min_by)(F.col(value), F.struct(*order_cols))
+    passed_buckets = Window.partitionBy(key).orderBy(turn("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.last("_edge", ignorenulls=True).over(passed_buckets)
     # Per (key, bucket): the non-null value at the bucket's edge; one small row per bucket.
     nonnull = b.filter(F.col(value).isNotNull()).groupBy(key, "_bucket").agg(pick.alias("_edge"))
     buckets = b.select(key, "_bucket").distinct()

@@ -77,6 +77,22 @@ def test_backward_fill_example(spark):
     assert [r.price_ffill for r in got.orderBy("offset").collect()] == [10.0, 10.0, 10.0, 25.0, 25.0]
 
 
+def test_filling_takes_no_look_ahead_for_each_row(spark):
+    got = rel.fill_directional(quotes(spark, n=20), "symbol", "price", ["ts", "partition", "offset"])
+    assert "unboundedfollowing" not in got._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_fill_with_null_times_and_repeated_rows(spark):
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    rows = [("S", None, 1.0), ("S", early, None), ("S", early, None), ("S", late, 2.0), ("S", late, 2.0), (None, early, None), ("T", None, None)]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, price double")
+    got = rel.fill_directional(df, "symbol", "price", ["ts"]).collect()
+    found = sorted(((r.symbol, r.ts, r.price_ffill, r.price_bfill) for r in got), key=str)
+    assert found == sorted([("S", None, 1.0, 1.0), *[("S", early, 1.0, 2.0)] * 2, *[("S", late, 2.0, 2.0)] * 2, (None, early, None, None), ("T", None, None, None)], key=str)
+    empty = rel.fill_directional(df.limit(0), "symbol", "price", ["ts"])
+    assert sorted(empty.columns) == ["price", "price_bfill", "price_ffill", "symbol", "ts"] and empty.count() == 0
+
+
 def test_many_rows_get_each_number_once_beside_other_columns(spark):
     n = 3_000_000
     df = spark.range(n).select(F.xxhash64("id").alias("key"), F.concat(F.lit("row "), F.col("id")).alias("other"))
