@@ -466,9 +466,9 @@ def trip_fact_late_merge(spark: SparkSession, root: str, since: str = "2024-01-1
     recent = F.col("pickup_datetime") >= F.lit(since).cast("timestamp_ntz")
     # the pickup time is part of the trip key, so trips can be left out before they are deduplicated
     late = cut_lineage(fact(unioned(spark, root).filter(recent)))
-    merged = incremental.upsert(stored.filter(F.col("pickup_month") >= since[:7]).select(*columns), late, ["trip_id"], where=recent)
-    # the months are read and replaced in one place, so the merged rows are stored aside first
-    incremental.overwrite_partitions_at(cut_lineage(merged).withColumn("pickup_month", month), path, ["pickup_month"], grouped=True)
+    # the months are read and replaced in one place
+    merged = incremental.upsert(stored.filter(F.col("pickup_month") >= since[:7]).select(*columns), late, ["trip_id"], where=recent, in_place=True)
+    incremental.overwrite_partitions_at(merged.withColumn("pickup_month", month), path, ["pickup_month"], grouped=True)
     spark.catalog.refreshByPath(path)
     return spark.read.schema(stored.schema).parquet(path).select(*columns)
 

@@ -130,3 +130,31 @@ def test_lost_days_come_back_from_the_archive(spark, data_root, tmp_path, scale)
     columns = ", ".join(f"{name} {kind}" for name, kind in events.UNIFIED_COLUMNS)
     again = spark.read.schema(columns).parquet(f"{path}/events").select(*(name for name, _ in events.UNIFIED_COLUMNS))
     assert sorted(map(str, again.collect())) == want
+
+
+def test_a_merge_can_replace_the_files_of_its_target(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = [(1, 5, "old"), (2, 50, "old"), (2, 50, "old"), (3, None, "old"), (None, 60, "old"), (4, 60, "old")]
+    spark.createDataFrame(rows, "k int, at int, v string").write.parquet(path)
+    source = spark.createDataFrame([(1, 60, "new"), (2, 60, "new"), (3, 60, "new"), (None, 60, "new")], "k int, at int, v string")
+    target, recent = spark.read.parquet(path), F.col("at") >= 10
+    expect = sorted(map(str, [(1, 5, "old"), (3, None, "old"), (None, 60, "old"), (4, 60, "old"), *map(tuple, source.collect())]))
+    assert sorted(str(tuple(r)) for r in incremental.upsert(target, source, ["k"], where=recent).collect()) == expect
+    for keys, update in ((["k"], None), (["k"], ["at", "v"]), ([], None)):
+        merged = incremental.upsert(target, source, keys, update_columns=update, where=recent, in_place=True)
+        assert "parquet" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    incremental.upsert(target, source, ["k"], where=recent, in_place=True).write.mode("overwrite").parquet(path)
+    assert sorted(str(tuple(r)) for r in spark.read.parquet(path).collect()) == expect
+
+
+def test_late_trips_are_stored_aside_once(spark, sf001, tmp_path, monkeypatch):
+    stored, cut = [], taxi.cut_lineage
+
+    def count_rows(df):
+        stored.append((out := cut(df)).count())
+        return out
+
+    monkeypatch.setattr(taxi, "cut_lineage", count_rows)
+    monkeypatch.setattr(incremental, "cut_lineage", count_rows)
+    found = taxi.trip_fact_late_merge(spark, sf001, "2024-01-15 00:00:00", str(tmp_path / "fact"))
+    assert sum(stored) <= found.count()
